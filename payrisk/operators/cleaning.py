@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
 from payrisk.functions import clean_string, normalize_lower, normalize_upper, parse_amount, parse_date
 from payrisk.functions.fingerprint import record_hash
-from payrisk.sources.feeds import FIELDS, LANDING_COLUMNS
+from payrisk.sources.feeds import FIELDS
 
 # How each field of each feed is cleaned: trimmed text, lower- or upper-case code, money or date.
 _CLEANING = {
@@ -65,7 +65,7 @@ def prepare(feed: DataFrame, source_name: str, clock: Column | None = None) -> D
 
 def clean_view(feed: DataFrame, source_name: str) -> DataFrame:
     """Cleaned records with their landing position, as published by the clean tables."""
-    return clean_fields(feed, source_name).select(*LANDING_COLUMNS, *FIELDS[source_name])
+    return clean_fields(feed, source_name).select("source_file", "file_row", "landed_at", *FIELDS[source_name])
 
 
 def clean_transactions(feed: DataFrame) -> DataFrame:
