@@ -156,3 +156,33 @@ def file_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def ignored_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transaction keys re-sent with different content."""
     return integrity.ignored_corrections(cleaning.clean_transactions(_feed(spark, base_dir, TRANSACTIONS)))
+
+
+def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    from payrisk.sources.feeds import read_table
+    return read_table(spark, base_dir, "landed_lines")
+
+
+def ingest_transaction_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed transaction CSV files parsed into bronze rows."""
+    from payrisk.sources import landed
+    return landed.ingest_transaction_csv(_landed(spark, base_dir))
+
+
+def ingest_merchant_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed merchant JSON files (JSON Lines or one document) parsed into bronze rows."""
+    from payrisk.sources import landed
+    return landed.ingest_merchant_json(_landed(spark, base_dir))
+
+
+def ingest_user_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed pipe-delimited user files parsed into bronze rows."""
+    from payrisk.sources import landed
+    return landed.ingest_user_delimited(_landed(spark, base_dir))
+
+
+def resolve_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each manifest's active feeds, or its first error."""
+    from payrisk.sources import manifest
+    from payrisk.sources.feeds import read_table
+    return manifest.resolve_manifests(read_table(spark, base_dir, "feed_manifests"))
