@@ -104,3 +104,28 @@ def ignored_corrections(clean_txn: DataFrame) -> DataFrame:
         F.col("_first.amount").alias("first_amount"), F.col("_first.status").alias("first_status"),
         F.col("_last.amount").alias("last_amount"), F.col("_last.status").alias("last_status"),
         F.col("_first.landed_at").alias("first_landed_at"), F.col("_last.landed_at").alias("last_landed_at"))
+
+
+ACCEPTED, REJECTED_OUTCOME, DROPPED = "accepted", "rejected", "dropped_repeat"
+
+
+def split_outcomes(feed: DataFrame, first_arrivals: DataFrame, source_name: str = TRANSACTIONS) -> DataFrame:
+    """What happened to every input row: rejected (with reason), accepted, or dropped as a repeat.
+
+    ``first_arrivals`` is the key state of a silver stream (each key's first row
+    with its landing position).  Copies of one landed record share a position;
+    they are counted per position and expanded back, one accepted at most.
+    """
+    prepared = prepare(feed, source_name)
+    positions = (prepared.withColumn("_reason", first_reason(RULES[source_name]))
+                 .groupBy("source_file", "file_row")
+                 .agg(F.count(F.lit(1)).alias("_copies"), F.max("_reason").alias("_reason")))
+    winners = first_arrivals.select("source_file", "file_row", F.lit(True).alias("_first")).distinct()
+    j = positions.join(winners, ["source_file", "file_row"], "left")
+    n = F.col("_copies").cast("int")
+    outcomes = (F.when(F.col("_reason").isNotNull(), F.array_repeat(F.lit(REJECTED_OUTCOME), n))
+                .when(F.coalesce(F.col("_first"), F.lit(False)),
+                      F.concat(F.array(F.lit(ACCEPTED)), F.array_repeat(F.lit(DROPPED), n - 1)))
+                .otherwise(F.array_repeat(F.lit(DROPPED), n)))
+    return j.select("source_file", "file_row", F.explode(outcomes).alias("outcome"),
+                    F.col("_reason").alias("rejection_reason"))
