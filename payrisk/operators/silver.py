@@ -59,7 +59,8 @@ def silver_users(feed: DataFrame, clock: Column | None = None) -> DataFrame:
 
 def rule_count_columns(source_name: str) -> list[Column]:
     """Aggregates counting, per rule, the rows that pass it, plus the row count."""
-    return [F.count_if(r.passes()).alias(r.name) for r in RULES[source_name]] + [F.count(F.lit(1)).alias("_rows")]
+    return ([F.count_if(r.passes()).alias(r.name) for r in RULES[source_name]]
+            + [F.count(F.lit(1)).alias("_rows"), F.count_if(passes_all(RULES[source_name])).alias("_accepted")])
 
 
 def observe_rules(first_arrivals: DataFrame, source_name: str) -> tuple[DataFrame, Observation]:
@@ -74,7 +75,11 @@ def observe_rules(first_arrivals: DataFrame, source_name: str) -> tuple[DataFram
 
 def rule_counts_frame(first_arrivals: DataFrame, source_name: str) -> DataFrame:
     """(dataset, rule, passed_records, failed_records) for one dataset's rules, in one aggregate."""
-    totals = first_arrivals.agg(*rule_count_columns(source_name))
+    return rule_counts_from_totals(first_arrivals.agg(*rule_count_columns(source_name)), source_name)
+
+
+def rule_counts_from_totals(totals: DataFrame, source_name: str) -> DataFrame:
+    """Unpivot a one-row frame of per-rule pass counts (see rule_count_columns) into one row per rule."""
     rows = [
         F.struct(F.lit(r.name).alias("rule"), F.col(r.name).cast("long").alias("passed_records"),
                  (F.col("_rows") - F.col(r.name)).cast("long").alias("failed_records"))

@@ -13,11 +13,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_column: str, cluster: bool = False) -> None:
     """Write ``df`` replacing only the partitions it contains.
 
     A micro-batch retried after a failure rewrites exactly its own partition,
-    which makes a ``foreachBatch`` sink idempotent.
+    which makes a ``foreachBatch`` sink idempotent.  ``cluster`` first gathers
+    each partition value's rows into one task (one file per value); use it for
+    small aggregated outputs with many partition values.
     """
+    if cluster:
+        df = df.repartition(partition_column)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
