@@ -127,8 +127,10 @@ def quarantine_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejection_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined records per source, reason and day."""
-    return quarantine.rejection_report(quarantine_all(spark, base_dir))
+    """Quarantined records per source, reason and day, published as the view ``vw_quarantine_rejections``."""
+    df = quarantine.rejection_report(quarantine_all(spark, base_dir))
+    df.createOrReplaceTempView("vw_quarantine_rejections")
+    return df
 
 
 def earliest_file(feed: DataFrame) -> DataFrame:

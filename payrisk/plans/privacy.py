@@ -23,14 +23,18 @@ def filter_rows_by_role(spark: SparkSession, base_dir: str, roles: Iterable[str]
 
 
 def protected_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per viewer, visible valid users with personal columns masked outside engineering."""
-    return privacy.protected_users(_silver(spark, base_dir, USERS), read_table(spark, base_dir, "viewer_roles"))
+    """Per viewer, visible valid users with personal columns masked outside engineering (view ``protected_users``)."""
+    df = privacy.protected_users(_silver(spark, base_dir, USERS), read_table(spark, base_dir, "viewer_roles"))
+    df.createOrReplaceTempView("protected_users")
+    return df
 
 
 def protected_dim_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per viewer, visible user-dimension rows with personal columns masked outside engineering."""
     dim = star.dim_user(_silver(spark, base_dir, USERS), _silver(spark, base_dir, TRANSACTIONS))
-    return privacy.protected_dim_user(dim, read_table(spark, base_dir, "viewer_roles"))
+    df = privacy.protected_dim_user(dim, read_table(spark, base_dir, "viewer_roles"))
+    df.createOrReplaceTempView("protected_dim_user")
+    return df
 
 
 def legacy_row_filter(spark: SparkSession, base_dir: str) -> DataFrame:
