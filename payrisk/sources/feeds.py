@@ -56,8 +56,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    Cleaning and parsing are CPU-bound, and a table stored as a few large row
+    groups would otherwise be parsed by a few tasks.  On large inputs, which
+    have far more splits than cores, this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, base_dir: str, source_name: str) -> DataFrame:
     """Read a feed table with its declared schema (no inference)."""
-    return spark.read.schema(feed_schema(source_name)).parquet(
+    return spread(spark.read.schema(feed_schema(source_name)).parquet(
         f"{base_dir.rstrip('/')}/{FEED_TABLES[source_name]}.parquet"
-    )
+    ))
