@@ -28,8 +28,14 @@ def deduplicated(feed: DataFrame, source_name: str, clock: Column | None = None)
 
 
 def accepted(first_arrivals: DataFrame, source_name: str) -> DataFrame:
-    """The deduplicated rows that pass every rule, all columns kept (landing position included)."""
-    return first_arrivals.where(passes_all(RULES[source_name]))
+    """The deduplicated rows that pass every rule, all columns kept (landing position included).
+
+    The key's shape rule already excludes NULL keys; stating ``key IS NOT NULL``
+    as well lets Catalyst push it below the deduplicating aggregate on every
+    use of silver, so self-joins of silver share one exchange.
+    """
+    key = F.col(KEYS[source_name])
+    return first_arrivals.where(key.isNotNull() & passes_all(RULES[source_name]))
 
 
 def validate(first_arrivals: DataFrame, source_name: str) -> DataFrame:
