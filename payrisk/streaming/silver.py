@@ -30,7 +30,7 @@ from payrisk.storage import overwrite_partitions, path_exists
 
 BATCH_COLUMN = "batch_id"
 # A micro-batch with at most this many distinct keys is broadcast to probe the key state.
-KEY_PROBE_BROADCAST_LIMIT = 2_000_000
+KEY_PROBE_BROADCAST_LIMIT = 1_000_000
 
 
 class FirstArrivalSink:
