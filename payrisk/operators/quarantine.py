@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.config import MASK, MERCHANTS, TRANSACTIONS, USERS
+from payrisk.functions.exact import utc_date
 from payrisk.operators.cleaning import prepare
 from payrisk.operators.rules import RULES, first_reason
 from payrisk.sources.feeds import FIELDS, LINEAGE_COLUMNS
@@ -92,5 +93,5 @@ def rejection_report(quarantined: DataFrame) -> DataFrame:
     """Rejected records per source, reason and UTC day of processing."""
     return (quarantined
             .groupBy("source_name", "rejection_reason",
-                     F.to_date("processing_timestamp").alias("rejection_date"))
+                     utc_date(F.col("processing_timestamp")).alias("rejection_date"))
             .agg(F.count(F.lit(1)).alias("rejected_records")))

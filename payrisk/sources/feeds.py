@@ -63,8 +63,12 @@ def spread(df: DataFrame) -> DataFrame:
     groups would otherwise be parsed by a few tasks.  On large inputs, which
     have far more splits than cores, this is a no-op and adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_feed(spark: SparkSession, base_dir: str, source_name: str) -> DataFrame:
