@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
+from payrisk.config import (
+    CHANNELS, CURRENCIES, MERCHANTS, TRANSACTION_STATUSES, TRANSACTION_TYPES, TRANSACTIONS, USERS,
+)
 from payrisk.functions import clean_string, normalize_lower, normalize_upper, parse_amount, parse_date
 from payrisk.functions.fingerprint import record_hash
 from payrisk.sources.feeds import FIELDS
@@ -98,8 +100,6 @@ def parse_dates(feed: DataFrame) -> DataFrame:
 
 def normalize_codes(feed: DataFrame, vocabularies: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Each (coded field, distinct raw value) with its normalized form and vocabulary membership."""
-    from payrisk.config import CHANNELS, CURRENCIES, TRANSACTION_STATUSES, TRANSACTION_TYPES
-
     vocab = vocabularies or {
         "channel": CHANNELS, "transaction_type": TRANSACTION_TYPES,
         "status": TRANSACTION_STATUSES, "currency": CURRENCIES,

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk import config as cfg
-from payrisk.functions.exact import (
-    band, half_up_ratio, mean_cents_half_up, ratio_4dp, units_to_double,
-)
+from payrisk.functions.exact import half_up_ratio, mean_cents_half_up, ratio_4dp, units_to_double
 from payrisk.operators.marts import KPI_COUNTS, _counts
 
 STAR_TABLES = ("dim_merchant", "dim_user", "dim_channel", "dim_date", "fact_transactions",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
 from payrisk.operators import cleaning, integrity, quarantine, silver
 from payrisk.operators.cleaning import stamp_lineage
-from payrisk.sources.feeds import FIELDS, LINEAGE_COLUMNS, read_feed
+from payrisk.operators.dedup import first_arrival
+from payrisk.sources import landed, manifest
+from payrisk.sources.feeds import FIELDS, LINEAGE_COLUMNS, read_feed, read_table
 
 
 def _feed(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
@@ -74,7 +76,6 @@ def bronze_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedup_first_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrival per cleaned transaction id, before validation."""
     clean = cleaning.clean_transactions(_feed(spark, base_dir, TRANSACTIONS))
-    from payrisk.operators.dedup import first_arrival
     firsts = first_arrival(clean, "transaction_id")
     return firsts.select("transaction_id", *[c for c in clean.columns if c != "transaction_id"])
 
@@ -161,30 +162,24 @@ def ignored_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
-    from payrisk.sources.feeds import read_table
     return read_table(spark, base_dir, "landed_lines")
 
 
 def ingest_transaction_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed transaction CSV files parsed into bronze rows."""
-    from payrisk.sources import landed
     return landed.ingest_transaction_csv(_landed(spark, base_dir))
 
 
 def ingest_merchant_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed merchant JSON files (JSON Lines or one document) parsed into bronze rows."""
-    from payrisk.sources import landed
     return landed.ingest_merchant_json(_landed(spark, base_dir))
 
 
 def ingest_user_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed pipe-delimited user files parsed into bronze rows."""
-    from payrisk.sources import landed
     return landed.ingest_user_delimited(_landed(spark, base_dir))
 
 
 def resolve_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each manifest's active feeds, or its first error."""
-    from payrisk.sources import manifest
-    from payrisk.sources.feeds import read_table
     return manifest.resolve_manifests(read_table(spark, base_dir, "feed_manifests"))

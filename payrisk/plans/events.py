@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.config import SOURCE_NAMES
 from payrisk.operators.events import append_events, flow_progress_events, update_events
+from payrisk.operators.rules import RULES
 from payrisk.operators.silver import (
-    SILVER_DATASETS, deduplicated, rule_count_columns, rule_counts_from_totals, silver_columns, validate,
+    SILVER_DATASETS, deduplicated, rule_count_columns, rule_counts_from_totals, validate,
 )
 from payrisk.session import run_folder
 from payrisk.sources.feeds import read_feed
@@ -39,13 +40,11 @@ def refresh_silver_with_events(spark: SparkSession, base_dir: str, out_dir: str,
 
 
 def _observe(df: DataFrame, source: str):
-    from pyspark.sql import Observation
     obs = Observation(f"rules_{source}_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, *rule_count_columns(source)), obs
 
 
 def _totals_schema(source: str) -> str:
-    from payrisk.operators.rules import RULES
     return ", ".join([f"{r.name} long" for r in RULES[source]] + ["_rows long", "_accepted long"])
 
 

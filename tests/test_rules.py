@@ -1,8 +1,6 @@
 """One case per rejection reason, precedence, optional fields and the reason/rule law."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
 from payrisk.operators.cleaning import prepare
 from payrisk.operators.rules import RULES, first_reason, passes_all
