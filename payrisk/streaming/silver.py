@@ -70,6 +70,7 @@ class FirstArrivalSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        firsts = None
         try:
             prepared = batch if self.prepared_input else prepare(batch, self.source_name, self.clock)
             firsts = first_arrival(prepared, self.key, self.order).persist()
@@ -81,8 +82,9 @@ class FirstArrivalSink:
                                  self.silver_path, BATCH_COLUMN)
             if self.on_rule_counts is not None:
                 self.on_rule_counts(written.agg(*rule_count_columns(self.source_name)), batch_id)
-            firsts.unpersist()
         finally:
+            if firsts is not None:
+                firsts.unpersist()
             batch.unpersist()
 
 
