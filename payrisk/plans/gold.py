@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.config import AnomalyThresholds, MERCHANTS, TRANSACTIONS, USERS
 from payrisk.operators import integrity, marts, silver
 from payrisk.session import run_folder
+from payrisk.storage import run_concurrently
 from payrisk.sources.feeds import read_feed
 
 
@@ -47,14 +48,16 @@ def write_gold(spark: SparkSession, base_dir: str, out_dir: str,
     table; no path is read and overwritten in the same step.
     """
     snap = f"{out_dir}/_silver"
-    for source in (TRANSACTIONS, MERCHANTS, USERS):
-        _silver(spark, base_dir, source).write.mode("overwrite").parquet(f"{snap}/{source}")
+    run_concurrently(*[
+        (lambda s=source: _silver(spark, base_dir, s).write.mode("overwrite").parquet(f"{snap}/{s}"))
+        for source in (TRANSACTIONS, MERCHANTS, USERS)])
     txn, mer, usr = (spark.read.parquet(f"{snap}/{s}") for s in (TRANSACTIONS, MERCHANTS, USERS))
     paths = {name: f"{out_dir}/{name}" for name in
              ("merchant_risk_kpis", "daily_reversal_rate", "user_channel_summary", "merchant_anomaly_candidates")}
-    marts.merchant_risk_kpis(txn, mer).write.mode("overwrite").parquet(paths["merchant_risk_kpis"])
-    marts.daily_reversal_rate(txn, mer).write.mode("overwrite").parquet(paths["daily_reversal_rate"])
-    marts.user_channel_summary(txn, usr).write.mode("overwrite").parquet(paths["user_channel_summary"])
+    run_concurrently(
+        lambda: marts.merchant_risk_kpis(txn, mer).write.mode("overwrite").parquet(paths["merchant_risk_kpis"]),
+        lambda: marts.daily_reversal_rate(txn, mer).write.mode("overwrite").parquet(paths["daily_reversal_rate"]),
+        lambda: marts.user_channel_summary(txn, usr).write.mode("overwrite").parquet(paths["user_channel_summary"]))
     kpis = spark.read.parquet(paths["merchant_risk_kpis"])
     marts.merchant_anomaly_candidates(kpis, thresholds).write.mode("overwrite").parquet(
         paths["merchant_anomaly_candidates"])

@@ -11,6 +11,7 @@ from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
 from payrisk.operators import star
 from payrisk.plans.gold import _silver
 from payrisk.session import run_folder
+from payrisk.storage import run_concurrently
 
 
 def dim_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,38 +52,48 @@ def write_star(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, st
     the same call: every table is replaced.
     """
     snap = f"{out_dir}/_silver"
-    for source in (TRANSACTIONS, MERCHANTS, USERS):
-        _silver(spark, base_dir, source).write.mode("overwrite").parquet(f"{snap}/{source}")
+    run_concurrently(*[
+        (lambda s=source: _silver(spark, base_dir, s).write.mode("overwrite").parquet(f"{snap}/{s}"))
+        for source in (TRANSACTIONS, MERCHANTS, USERS)])
     txn, mer, usr = (spark.read.parquet(f"{snap}/{s}") for s in (TRANSACTIONS, MERCHANTS, USERS))
     paths = {name: f"{out_dir}/{name}" for name in star.STAR_TABLES}
-    star.dim_merchant(mer).write.mode("overwrite").parquet(paths["dim_merchant"])
-    star.dim_user(usr, txn).write.mode("overwrite").parquet(paths["dim_user"])
-    star.dim_channel(txn).write.mode("overwrite").parquet(paths["dim_channel"])
-    star.dim_date(txn).write.mode("overwrite").parquet(paths["dim_date"])
-    star.fact_transactions(txn).write.mode("overwrite").parquet(paths["fact_transactions"])
+    built = {
+        "dim_merchant": star.dim_merchant(mer), "dim_user": star.dim_user(usr, txn),
+        "dim_channel": star.dim_channel(txn), "dim_date": star.dim_date(txn),
+        "fact_transactions": star.fact_transactions(txn),
+    }
+    run_concurrently(*[(lambda n=name, df=df: df.write.mode("overwrite").parquet(paths[n]))
+                       for name, df in built.items()])
     fact = spark.read.parquet(paths["fact_transactions"])
     dim_m = spark.read.parquet(paths["dim_merchant"])
-    star.rollup_merchant_channel(fact, dim_m).write.mode("overwrite").parquet(paths["mv_risk_by_merchant_channel"])
-    star.rollup_daily(fact, dim_m).write.mode("overwrite").parquet(paths["mv_daily_reversal_rate"])
+    run_concurrently(
+        lambda: star.rollup_merchant_channel(fact, dim_m).write.mode("overwrite").parquet(
+            paths["mv_risk_by_merchant_channel"]),
+        lambda: star.rollup_daily(fact, dim_m).write.mode("overwrite").parquet(paths["mv_daily_reversal_rate"]))
     return paths
 
 
+def _write_fact_and_merchants(spark: SparkSession, base_dir: str) -> str:
+    """Write the fact and the merchant dimension (concurrently) for a rollup to read back."""
+    out = run_folder(spark, "star")
+    run_concurrently(
+        lambda: star.fact_transactions(_silver(spark, base_dir, TRANSACTIONS)).write.mode("overwrite").parquet(
+            f"{out}/fact_transactions"),
+        lambda: star.dim_merchant(_silver(spark, base_dir, MERCHANTS)).write.mode("overwrite").parquet(
+            f"{out}/dim_merchant"))
+    return out
+
+
 def rollup_merchant_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant-channel rollup, computed from the written fact and merchant dimension."""
-    out = run_folder(spark, "star")
-    txn = _silver(spark, base_dir, TRANSACTIONS)
-    star.fact_transactions(txn).write.mode("overwrite").parquet(f"{out}/fact_transactions")
-    star.dim_merchant(_silver(spark, base_dir, MERCHANTS)).write.mode("overwrite").parquet(f"{out}/dim_merchant")
+    out = _write_fact_and_merchants(spark, base_dir)
     return star.rollup_merchant_channel(spark.read.parquet(f"{out}/fact_transactions"),
                                         spark.read.parquet(f"{out}/dim_merchant"))
 
 
 def rollup_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily rollup, computed from the written fact and merchant dimension."""
-    out = run_folder(spark, "star")
-    txn = _silver(spark, base_dir, TRANSACTIONS)
-    star.fact_transactions(txn).write.mode("overwrite").parquet(f"{out}/fact_transactions")
-    star.dim_merchant(_silver(spark, base_dir, MERCHANTS)).write.mode("overwrite").parquet(f"{out}/dim_merchant")
+    out = _write_fact_and_merchants(spark, base_dir)
     return star.rollup_daily(spark.read.parquet(f"{out}/fact_transactions"), spark.read.parquet(f"{out}/dim_merchant"))
 
 

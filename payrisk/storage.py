@@ -25,3 +25,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str, cluste
         df = df.repartition(partition_column)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
+
+
+def run_concurrently(*actions) -> list:
+    """Run independent Spark actions from driver threads so their stages share the executors.
+
+    Each action is a no-argument callable; results come back in order and the
+    first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
