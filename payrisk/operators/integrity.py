@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.config import REVERSAL, TRANSACTIONS
@@ -10,6 +10,7 @@ from payrisk.functions.exact import utc_date
 from payrisk.operators.cleaning import prepare
 from payrisk.operators.dedup import arrival_rank_keys
 from payrisk.operators.rules import RULES, first_reason
+from payrisk.session import ensure_checkpoint_dir
 from payrisk.sources.feeds import ARRIVAL_ORDER, FIELDS, KEYS
 
 
@@ -109,23 +110,33 @@ def ignored_corrections(clean_txn: DataFrame) -> DataFrame:
 ACCEPTED, REJECTED_OUTCOME, DROPPED = "accepted", "rejected", "dropped_repeat"
 
 
-def split_outcomes(feed: DataFrame, first_arrivals: DataFrame, source_name: str = TRANSACTIONS) -> DataFrame:
+def split_outcomes(feed: DataFrame, first_arrivals: DataFrame, source_name: str = TRANSACTIONS,
+                   row_id: Column | None = None) -> DataFrame:
     """What happened to every input row: rejected (with reason), accepted, or dropped as a repeat.
 
     ``first_arrivals`` is the key state of a silver stream (each key's first row
-    with its landing position).  Copies of one landed record share a position;
-    they are counted per position and expanded back, one accepted at most.
+    with its landing position).  Exact copies of one landed record share a
+    position and only one of them is the accepted arrival.  Every row is
+    evaluated where it lies, never expanded from a count: the copy with the
+    smallest ``row_id`` (a deterministic, unique row identifier such as the
+    stored file and row index) stands for its position, and rows are matched to
+    accepted copies on (position, row id), a key with no repeats, so a large
+    group of copies cannot land in one task.  Without ``row_id`` the input is
+    checkpointed and numbered.
     """
-    prepared = prepare(feed, source_name)
-    positions = (prepared.withColumn("_reason", first_reason(RULES[source_name]))
-                 .groupBy("source_file", "file_row")
-                 .agg(F.count(F.lit(1)).alias("_copies"), F.max("_reason").alias("_reason")))
-    winners = first_arrivals.select("source_file", "file_row", F.lit(True).alias("_first")).distinct()
-    j = positions.join(winners, ["source_file", "file_row"], "left")
-    n = F.col("_copies").cast("int")
-    outcomes = (F.when(F.col("_reason").isNotNull(), F.array_repeat(F.lit(REJECTED_OUTCOME), n))
-                .when(F.coalesce(F.col("_first"), F.lit(False)),
-                      F.concat(F.array(F.lit(ACCEPTED)), F.array_repeat(F.lit(DROPPED), n - 1)))
-                .otherwise(F.array_repeat(F.lit(DROPPED), n)))
-    return j.select("source_file", "file_row", F.explode(outcomes).alias("outcome"),
-                    F.col("_reason").alias("rejection_reason"))
+    rows = feed
+    if row_id is None:
+        ensure_checkpoint_dir(feed.sparkSession)
+        rows = feed.checkpoint(eager=True)
+        row_id = F.monotonically_increasing_id()
+    rows = prepare(rows.withColumn("_row_id", row_id), source_name).withColumn(
+        "_reason", first_reason(RULES[source_name]))
+    position = ["source_file", "file_row"]
+    first_copies = rows.groupBy(*position).agg(F.min("_row_id").alias("_row_id"))
+    winners = first_arrivals.select(*position).distinct()
+    accepted = first_copies.join(winners, position, "inner").withColumn("_accepted", F.lit(True))
+    j = rows.join(accepted, [*position, "_row_id"], "left")
+    outcome = (F.when(F.col("_reason").isNotNull(), F.lit(REJECTED_OUTCOME))
+               .when(F.coalesce(F.col("_accepted"), F.lit(False)), F.lit(ACCEPTED))
+               .otherwise(F.lit(DROPPED)))
+    return j.select(*position, outcome.alias("outcome"), F.col("_reason").alias("rejection_reason"))

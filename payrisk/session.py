@@ -53,6 +53,13 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared storage root when no folder is set yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{storage_root(spark)}/rdd-checkpoints")
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the storage root for one run of one job."""
     return f"{storage_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -36,3 +36,18 @@ def test_any_batch_split_equals_batch_silver(spark, scratch):
     got = read_silver(spark, f"{scratch}/out", TRANSACTIONS).drop("_ingestion_timestamp")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_split_outcomes_with_copies(spark, scratch):
+    from payrisk.operators.integrity import split_outcomes
+    from payrisk.streaming.silver import read_first_arrivals
+
+    base = {**TXN_OK, "landed_at": T}
+    rows = [dict(base, file_row=1) for _ in range(5)]                                # five copies of one record
+    rows += [dict(base, file_row=2, amount="7.00", landed_at=T + dt.timedelta(hours=1))]   # a later repeat
+    rows += [dict(base, file_row=3, transaction_id="TXN-20260601-00009", amount="abc")]    # rejected
+    df = feed(spark, TRANSACTIONS, rows)
+    FirstArrivalSink(TRANSACTIONS, f"{scratch}/out")(df, 0)
+    out = split_outcomes(df, read_first_arrivals(spark, f"{scratch}/out"), TRANSACTIONS)
+    got = sorted((r.file_row, r.outcome) for r in out.collect())
+    assert got == [(1, "accepted")] + [(1, "dropped_repeat")] * 4 + [(2, "dropped_repeat"), (3, "rejected")]
