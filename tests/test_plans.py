@@ -36,3 +36,24 @@ def test_aggregation_happens_before_the_dimension_join(spark, data_dir):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join LeftOuter")
     assert join_at >= 0 and "Aggregate" in optimized[join_at:]
+
+
+def test_dedup_combines_before_the_shuffle(spark, data_dir):
+    """A hot key is reduced per task: the partial aggregate sits below the exchange."""
+    plan = _plan(batch.dedup_first_arrival(spark, os.path.join(data_dir, "sf0.001")))
+    partial = plan.find("partial_min")
+    exchange = plan.find("Exchange hashpartitioning(transaction_id")
+    assert partial > exchange >= 0  # the plan prints top-down, so the partial step appears after its exchange
+
+
+def test_salted_fallback_matches_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from payrisk.operators.joins import replicate_join
+    big = spark.range(2000).select(F.col("id").cast("string").alias("user_id"),
+                                   F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("k"))
+    small = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "k string, v int")
+    fast = replicate_join(big, small, ["k"], "user_id")
+    salted = replicate_join(big, small, ["k"], "user_id", max_broadcast_rows=0, buckets=8)
+    assert fast.count() == salted.count() == 2000 // 3 + 1 + 2 * (2000 - (2000 // 3 + 1))
+    assert fast.exceptAll(salted.select(*fast.columns)).count() == 0
