@@ -9,7 +9,7 @@ WITH m AS (
          CASE WHEN json_type(e, '$.file_format') = 'VARCHAR' THEN json_extract_string(e, '$.file_format') END AS ff,
          CASE WHEN json_type(e, '$.target_table') = 'VARCHAR' THEN json_extract_string(e, '$.target_table') END AS tt
   FROM e WHERE json_type(e, '$.active') = 'BOOLEAN' AND json_extract(e, '$.active')::VARCHAR = 'true'
-), verdict AS (
+), checked AS (
   SELECT m.manifest_id,
          CASE WHEN m.j IS NULL THEN 'invalid_json'
               WHEN json_type(m.j) <> 'ARRAY' THEN 'not_a_list'
@@ -24,6 +24,6 @@ SELECT a.manifest_id, lower(trim(a.sn)) AS source_name, a.ff AS file_format, a.s
        json_extract_string(a.e, '$.delimiter') AS delimiter,
        CASE WHEN json_type(a.e, '$.header') = 'BOOLEAN' THEN json_extract(a.e, '$.header')::VARCHAR = 'true' END AS header,
        CAST(NULL AS VARCHAR) AS error
-FROM act a JOIN verdict v ON a.manifest_id = v.manifest_id WHERE v.error IS NULL
+FROM act a JOIN checked v ON a.manifest_id = v.manifest_id WHERE v.error IS NULL
 UNION ALL
-SELECT manifest_id, NULL, NULL, NULL, NULL, NULL, CAST(NULL AS BOOLEAN), error FROM verdict WHERE error IS NOT NULL
+SELECT manifest_id, NULL, NULL, NULL, NULL, NULL, CAST(NULL AS BOOLEAN), error FROM checked WHERE error IS NOT NULL
