@@ -42,12 +42,27 @@ def clean_fields(df: DataFrame, source_name: str) -> DataFrame:
     return df.withColumns({name: fn(name) for name, fn in _CLEANING[source_name].items()})
 
 
-def stamp_lineage(df: DataFrame, source_name: str, source_file: Column | None = None,
-                  clock: Column | None = None) -> DataFrame:
-    """Add the four lineage columns to raw records.
+def stamp_hash(df: DataFrame, source_name: str, compact: bool = False) -> DataFrame:
+    """Add ``_record_hash``, the fingerprint of the raw fields exactly as received (take it before cleaning).
 
-    ``_record_hash`` fingerprints the raw fields exactly as received, so it must
-    be taken before cleaning.  ``source_file`` defaults to the feed's own column.
+    ``compact`` keeps the 32 raw bytes instead of 64 hex characters, for rows
+    about to be shuffled; :func:`expand_hash` restores the hex text.
+    """
+    h = record_hash(FIELDS[source_name])
+    return df.withColumn("_record_hash", F.unhex(h) if compact else h)
+
+
+def expand_hash(df: DataFrame) -> DataFrame:
+    """Turn a compact (binary) ``_record_hash`` back into lower-case hex text."""
+    return df.withColumn("_record_hash", F.lower(F.hex("_record_hash")))
+
+
+def stamp_origin(df: DataFrame, source_name: str, source_file: Column | None = None,
+                 clock: Column | None = None) -> DataFrame:
+    """Add ``_source_name``, ``_source_file`` and ``_ingestion_timestamp``.
+
+    They derive from the feed name, the landing file and the clock, so they can
+    be stamped after deduplication instead of travelling through its shuffle.
     """
     if source_file is None:
         source_file = F.col("source_file")
@@ -55,16 +70,34 @@ def stamp_lineage(df: DataFrame, source_name: str, source_file: Column | None =
         "_source_name": F.lit(source_name),
         "_source_file": source_file,
         "_ingestion_timestamp": clock if clock is not None else F.current_timestamp(),
-        "_record_hash": record_hash(FIELDS[source_name]),
     })
 
 
+def stamp_lineage(df: DataFrame, source_name: str, source_file: Column | None = None,
+                  clock: Column | None = None) -> DataFrame:
+    """Add the four lineage columns to raw records (``source_file`` defaults to the feed's own column)."""
+    return stamp_hash(stamp_origin(df, source_name, source_file, clock), source_name)
+
+
 def prepare(feed: DataFrame, source_name: str, clock: Column | None = None) -> DataFrame:
     """Raw feed rows -> landing position, cleaned fields and lineage, one row per input row."""
     stamped = stamp_lineage(feed, source_name, clock=clock)
     return clean_fields(stamped, source_name)
 
 
+def prepare_for_dedup(feed: DataFrame, source_name: str) -> DataFrame:
+    """Raw feed rows -> landing position, cleaned fields and the compact raw-record hash.
+
+    Origin columns are stamped and the hash expanded after deduplication (see :func:`finish_lineage`).
+    """
+    return clean_fields(stamp_hash(feed, source_name, compact=True), source_name)
+
+
+def finish_lineage(firsts: DataFrame, source_name: str, clock: Column | None = None) -> DataFrame:
+    """Complete the lineage of deduplicated rows prepared by :func:`prepare_for_dedup`."""
+    return expand_hash(stamp_origin(firsts, source_name, clock=clock))
+
+
 def clean_view(feed: DataFrame, source_name: str) -> DataFrame:
     """Cleaned records with their landing position, as published by the clean tables."""
     return clean_fields(feed, source_name).select("source_file", "file_row", "landed_at", *FIELDS[source_name])

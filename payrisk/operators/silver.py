@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
-from payrisk.operators.cleaning import prepare
+from payrisk.operators.cleaning import finish_lineage, prepare_for_dedup
 from payrisk.operators.dedup import first_arrival
 from payrisk.operators.rules import RULES, SILVER_DATASETS, passes_all
 from payrisk.sources.feeds import FIELDS, KEYS, LINEAGE_COLUMNS
@@ -23,8 +23,14 @@ def silver_columns(source_name: str) -> list[str]:
 
 
 def deduplicated(feed: DataFrame, source_name: str, clock: Column | None = None) -> DataFrame:
-    """Cleaned rows with lineage, first arrival per business key, before any rule."""
-    return first_arrival(prepare(feed, source_name, clock), KEYS[source_name])
+    """Cleaned rows with lineage, first arrival per business key, before any rule.
+
+    The hash is taken from the raw fields before cleaning; the other lineage
+    columns are stamped after the deduplicating shuffle, which then carries
+    fewer bytes per row.
+    """
+    firsts = first_arrival(prepare_for_dedup(feed, source_name), KEYS[source_name])
+    return finish_lineage(firsts, source_name, clock)
 
 
 def accepted(first_arrivals: DataFrame, source_name: str) -> DataFrame:

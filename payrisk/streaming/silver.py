@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payrisk.operators.cleaning import prepare
+from payrisk.operators.cleaning import finish_lineage, prepare_for_dedup
 from payrisk.operators.dedup import first_arrival
 from payrisk.operators.rules import RULES, passes_all
 from payrisk.operators.silver import rule_count_columns, silver_columns
@@ -72,8 +72,12 @@ class FirstArrivalSink:
         batch = batch.persist()
         firsts = None
         try:
-            prepared = batch if self.prepared_input else prepare(batch, self.source_name, self.clock)
-            firsts = first_arrival(prepared, self.key, self.order).persist()
+            if self.prepared_input:
+                firsts = first_arrival(batch, self.key, self.order)
+            else:
+                firsts = finish_lineage(first_arrival(prepare_for_dedup(batch, self.source_name), self.key, self.order),
+                                        self.source_name, self.clock)
+            firsts = firsts.persist()
             new = self._new_firsts(firsts, self._seen_keys(spark, batch_id))
             overwrite_partitions(new.withColumn(BATCH_COLUMN, F.lit(batch_id)), self.state_path, BATCH_COLUMN)
             written = spark.read.parquet(self.state_path).where(F.col(BATCH_COLUMN) == batch_id)
