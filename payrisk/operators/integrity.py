@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.config import REVERSAL, TRANSACTIONS
 from payrisk.functions.exact import utc_date
-from payrisk.operators.cleaning import prepare
+from payrisk.operators.cleaning import clean_fields
 from payrisk.operators.dedup import arrival_rank_keys
 from payrisk.operators.rules import RULES, first_reason
 from payrisk.session import ensure_checkpoint_dir
@@ -73,7 +73,7 @@ def file_quality_report(feed: DataFrame, source_name: str = TRANSACTIONS) -> Dat
     is then matched back by position, a join on a near-unique key.
     """
     key = KEYS[source_name]
-    prepared = prepare(feed, source_name)
+    prepared = clean_fields(feed, source_name)
     winners = (arrival_rank_keys(prepared, key)
                .select("source_file", "file_row", F.lit(True).alias("_first")))
     positions = (prepared.withColumn("_rejected", first_reason(RULES[source_name]).isNotNull())
@@ -129,7 +129,7 @@ def split_outcomes(feed: DataFrame, first_arrivals: DataFrame, source_name: str
         ensure_checkpoint_dir(feed.sparkSession)
         rows = feed.checkpoint(eager=True)
         row_id = F.monotonically_increasing_id()
-    rows = prepare(rows.withColumn("_row_id", row_id), source_name).withColumn(
+    rows = clean_fields(rows.withColumn("_row_id", row_id), source_name).withColumn(
         "_reason", first_reason(RULES[source_name]))
     position = ["source_file", "file_row"]
     first_copies = rows.groupBy(*position).agg(F.min("_row_id").alias("_row_id"))

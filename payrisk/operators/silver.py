@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
-from payrisk.operators.cleaning import finish_lineage, prepare_for_dedup
+from payrisk.operators.cleaning import clean_fields, finish_lineage, prepare_for_dedup
 from payrisk.operators.dedup import first_arrival
 from payrisk.operators.rules import RULES, SILVER_DATASETS, passes_all
 from payrisk.sources.feeds import FIELDS, KEYS, LINEAGE_COLUMNS
@@ -103,7 +103,8 @@ def rule_counts_from_totals(totals: DataFrame, source_name: str) -> DataFrame:
 
 def rule_results(feeds: dict[str, DataFrame]) -> DataFrame:
     """Pass and fail counts per rule for each silver dataset, over its deduplicated rows."""
-    frames = [rule_counts_frame(deduplicated(feed, name), name) for name, feed in feeds.items()]
+    frames = [rule_counts_frame(first_arrival(clean_fields(feed, name), KEYS[name]), name)
+              for name, feed in feeds.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
