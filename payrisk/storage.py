@@ -27,6 +27,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str, cluste
      .partitionBy(partition_column).parquet(path))
 
 
+def write_batch_once(df: DataFrame, path: str, batch_id: int, column: str = "batch_id") -> bool:
+    """Write one micro-batch's rows as partition ``column=batch_id`` unless that partition is already committed.
+
+    A replayed micro-batch sees the same input, so its committed output is
+    already right; keeping it (rather than rewriting it under new file names)
+    stops downstream file streams from reading the same rows twice.  Dynamic
+    partition overwrite moves a partition folder into place only when the job
+    commits, so an existing folder is a complete one.  Returns whether it wrote.
+    """
+    from pyspark.sql import functions as F
+
+    if path_exists(df.sparkSession, f"{path}/{column}={batch_id}"):
+        return False
+    overwrite_partitions(df.withColumn(column, F.lit(batch_id)), path, column)
+    return True
+
+
 def run_concurrently(*actions) -> list:
     """Run independent Spark actions from driver threads so their stages share the executors.
 

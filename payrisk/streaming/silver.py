@@ -7,10 +7,11 @@ DataFrame) the earliest row per key is found with a map-side-combined
 aggregate, keys already seen in earlier batches are removed with an anti-join
 against a key-state table, and the survivors are written.
 
-The key-state and silver tables are partitioned by ``batch_id`` and each batch
-overwrites only its own partition, and reads state strictly older than
-itself; a batch replayed after a failure therefore produces identical output,
-which together with the checkpointed source offsets gives exactly-once results.
+The key-state and silver tables are partitioned by ``batch_id``; a batch reads
+state strictly older than itself and writes only its own partition, once: a
+batch replayed after a failure finds its committed partitions and keeps them,
+so together with the checkpointed source offsets the results are exactly-once
+and downstream file streams never see rewritten files.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from payrisk.operators.dedup import first_arrival
 from payrisk.operators.rules import RULES, passes_all
 from payrisk.operators.silver import rule_count_columns, silver_columns
 from payrisk.sources.feeds import ARRIVAL_ORDER, KEYS
-from payrisk.storage import overwrite_partitions, path_exists
+from payrisk.storage import path_exists, write_batch_once
 
 BATCH_COLUMN = "batch_id"
 # A micro-batch with at most this many distinct keys is broadcast to probe the key state.
@@ -79,11 +80,10 @@ class FirstArrivalSink:
                                         self.source_name, self.clock)
             firsts = firsts.persist()
             new = self._new_firsts(firsts, self._seen_keys(spark, batch_id))
-            overwrite_partitions(new.withColumn(BATCH_COLUMN, F.lit(batch_id)), self.state_path, BATCH_COLUMN)
+            write_batch_once(new, self.state_path, batch_id, BATCH_COLUMN)
             written = spark.read.parquet(self.state_path).where(F.col(BATCH_COLUMN) == batch_id)
             valid = written.where(passes_all(RULES[self.source_name]))
-            overwrite_partitions(valid.select(*silver_columns(self.source_name), BATCH_COLUMN),
-                                 self.silver_path, BATCH_COLUMN)
+            write_batch_once(valid.select(*silver_columns(self.source_name)), self.silver_path, batch_id, BATCH_COLUMN)
             if self.on_rule_counts is not None:
                 self.on_rule_counts(written.agg(*rule_count_columns(self.source_name)), batch_id)
         finally:
