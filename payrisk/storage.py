@@ -13,6 +13,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Integer values of the committed ``column=<value>`` partition folders directly under ``path``."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    prefix = f"{column}="
+    values = []
+    for status in p.getFileSystem(conf).listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
+            values.append(int(name[len(prefix):]))
+    return sorted(values)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str, cluster: bool = False) -> None:
     """Write ``df`` replacing only the partitions it contains.
 

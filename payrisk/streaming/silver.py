@@ -27,7 +27,7 @@ from payrisk.operators.dedup import first_arrival
 from payrisk.operators.rules import RULES, passes_all
 from payrisk.operators.silver import rule_count_columns, silver_columns
 from payrisk.sources.feeds import ARRIVAL_ORDER, KEYS
-from payrisk.storage import path_exists, write_batch_once
+from payrisk.storage import partition_values, path_exists, write_batch_once
 
 BATCH_COLUMN = "batch_id"
 # A micro-batch with at most this many distinct keys is broadcast to probe the key state.
@@ -38,25 +38,51 @@ class FirstArrivalSink:
     """``foreachBatch`` sink that appends new, valid first arrivals of one feed to silver.
 
     ``root`` holds ``first_arrivals`` (key state: every new key's first row, valid
-    or not) and ``silver``.  ``order`` lists the columns that define arrival order.
-    ``on_rule_counts`` receives, per batch, a one-row DataFrame of rule pass counts.
+    or not), ``seen_keys`` (compacted key snapshots) and ``silver``.  ``order``
+    lists the columns that define arrival order.  ``on_rule_counts`` receives,
+    per batch, a one-row DataFrame of rule pass counts.
+
+    Every ``compact_every`` batches the keys of all earlier batches are folded
+    into one keys-only snapshot (``seen_keys/upto=<batch>``), so probing the
+    state reads one snapshot plus at most ``compact_every`` recent partitions,
+    however long the stream has run.  Keys enter the state once, so snapshots
+    are plain unions, written once each.
     """
 
     def __init__(self, source_name: str, root: str, order: Sequence[str] = ARRIVAL_ORDER,
-                 prepared_input: bool = False, clock: Column | None = None, on_rule_counts=None):
+                 prepared_input: bool = False, clock: Column | None = None, on_rule_counts=None,
+                 compact_every: int = 64):
         self.source_name = source_name
         self.key = KEYS[source_name]
         self.order = list(order)
         self.state_path = f"{root}/first_arrivals"
+        self.snapshot_path = f"{root}/seen_keys"
+        self.compact_every = compact_every
         self.silver_path = f"{root}/silver"
         self.prepared_input = prepared_input
         self.clock = clock
         self.on_rule_counts = on_rule_counts
 
     def _seen_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Keys of all batches before ``batch_id``: the latest snapshot below it plus newer partitions."""
         if not path_exists(spark, self.state_path):
             return None
-        return spark.read.parquet(self.state_path).where(F.col(BATCH_COLUMN) < batch_id).select(self.key)
+        snapshots = [v for v in partition_values(spark, self.snapshot_path, "upto") if v < batch_id]
+        recent = spark.read.parquet(self.state_path).where(F.col(BATCH_COLUMN) < batch_id)
+        if not snapshots:
+            return recent.select(self.key)
+        upto = snapshots[-1]
+        base = spark.read.parquet(f"{self.snapshot_path}/upto={upto}").select(self.key)
+        return base.unionByName(recent.where(F.col(BATCH_COLUMN) > upto).select(self.key))
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the keys of batches up to ``batch_id`` as one snapshot, once."""
+        target = f"{self.snapshot_path}/upto={batch_id}"
+        if (batch_id + 1) % self.compact_every or path_exists(spark, target):
+            return
+        keys = self._seen_keys(spark, batch_id + 1)
+        if keys is not None:
+            keys.write.mode("overwrite").parquet(target)
 
     def _new_firsts(self, firsts: DataFrame, seen: DataFrame | None) -> DataFrame:
         if seen is None:
@@ -86,6 +112,7 @@ class FirstArrivalSink:
             write_batch_once(valid.select(*silver_columns(self.source_name)), self.silver_path, batch_id, BATCH_COLUMN)
             if self.on_rule_counts is not None:
                 self.on_rule_counts(written.agg(*rule_count_columns(self.source_name)), batch_id)
+            self._compact(spark, batch_id)
         finally:
             if firsts is not None:
                 firsts.unpersist()

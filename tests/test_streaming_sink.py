@@ -51,3 +51,17 @@ def test_split_outcomes_with_copies(spark, scratch):
     out = split_outcomes(df, read_first_arrivals(spark, f"{scratch}/out"), TRANSACTIONS)
     got = sorted((r.file_row, r.outcome) for r in out.collect())
     assert got == [(1, "accepted")] + [(1, "dropped_repeat")] * 4 + [(2, "dropped_repeat"), (3, "rejected")]
+
+
+def test_compacted_key_state_gives_the_same_silver(spark, scratch):
+    df = feed(spark, TRANSACTIONS, _rows())
+    expected = silver.silver_transactions(df).drop("_ingestion_timestamp")
+    sink = FirstArrivalSink(TRANSACTIONS, f"{scratch}/out", compact_every=2)
+    for batch_id in range(11):
+        part = df.where(F.hour("landed_at") == batch_id)
+        sink(part, batch_id)
+        sink(part, batch_id)  # replay after a possible failure
+    import os
+    assert sorted(os.listdir(f"{scratch}/out/seen_keys")) == [f"upto={i}" for i in (1, 3, 5, 7, 9)]
+    got = read_silver(spark, f"{scratch}/out", TRANSACTIONS).drop("_ingestion_timestamp")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
