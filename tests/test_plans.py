@@ -57,3 +57,13 @@ def test_salted_fallback_matches_broadcast(spark):
     salted = replicate_join(big, small, ["k"], "user_id", max_broadcast_rows=0, buckets=8)
     assert fast.count() == salted.count() == 2000 // 3 + 1 + 2 * (2000 - (2000 // 3 + 1))
     assert fast.exceptAll(salted.select(*fast.columns)).count() == 0
+
+
+def test_library_avoids_slow_and_unsafe_calls():
+    import pathlib
+
+    import payrisk
+    banned = ("pandas_udf", "F.udf(", "@udf", "localCheckpoint", "crossJoin", "toPandas", ".rdd.map")
+    root = pathlib.Path(payrisk.__file__).parent
+    offenders = [(str(p.relative_to(root)), b) for p in root.rglob("*.py") for b in banned if b in p.read_text()]
+    assert offenders == []
