@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -10,6 +9,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+#: Temporary storage roots of local sessions that name none, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def build_session(app_name: str = "payrisk", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -40,17 +42,17 @@ def storage_root(spark: SparkSession) -> str:
 
     On a cluster it must be configured, since a machine-local folder is not
     visible to every executor.  Only a local-mode session without the setting
-    gets a fresh folder of its own, which is then recorded in the session.
+    gets a fresh folder of its own, the same one for as long as it runs.
     """
     root = _configured_root(spark)
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="payrisk-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="payrisk-")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

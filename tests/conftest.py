@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from payrisk.sources.feeds import FIELDS, feed_schema
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     s = build_session("payrisk-tests", master="local[4]", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="payrisk-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     return s
 
