@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Stands between words where bytes are written as the first 256 characters.
+BREAK = "\u0100"
+
+
 def byte_symbols() -> dict[str, int]:
     """The character that stands for each byte in a vocabulary file: itself if printable, else one from 256 on."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -64,7 +69,10 @@ class BytePairCodec:
         self.pair_keys = keys[self.pair_ranks]
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)])
         self.bytes = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
-        self.longest = max(map(len, self.ids))
+        self.tokens = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            self.tokens.add_word(token.decode("latin-1"), i)
+        self.tokens.make_automaton()
         self.words = regex.compile(WORDS)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
                                       ) if self.special else None
@@ -157,16 +165,12 @@ class BytePairCodec:
             offer(i, after[i])
         return tuple(t for t in tokens if t >= 0)
 
-    def guessed(self, word: bytes) -> list[int]:
-        """The longest known token from the left, again and again."""
-        tokens, at = [], 0
-        while at < len(word):
-            for end in range(min(len(word), at + self.longest), at, -1):
-                if (token := self.ids.get(word[at:end])) is not None:
-                    break
-            tokens.append(token)
-            at = end
-        return tokens
+    def guessed(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest known token from the left, again and again: ids of all words in a row, and each one's word."""
+        text = BREAK.join(w.decode("latin-1") for w in words)
+        found = np.fromiter(chain.from_iterable(self.tokens.iter_long(text)), np.int64).reshape(-1, 2)
+        breaks = np.cumsum([len(w) + 1 for w in words])
+        return found[:, 1], np.searchsorted(breaks, found[:, 0], "right")
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words that are not known yet: guess, test all neighbours, merge the words that fail."""
@@ -178,14 +182,13 @@ class BytePairCodec:
         if not new:
             return
         raw = [w.encode() for w in new]
-        guesses = [self.guessed(w) for w in raw]
-        flat = np.fromiter((t for g in guesses for t in g), np.int64)
-        word = np.repeat(np.arange(len(new)), [len(g) for g in guesses])
+        flat, word = self.guessed(raw)
         inside = word[1:] == word[:-1]
         pairs, which = np.unique((flat[:-1] << 32 | flat[1:])[inside], return_inverse=True)
         failing = np.zeros(len(new), bool)
         failing[word[1:][inside][~self._stay_apart(pairs.tolist())[which]]] = True
-        self.known.update(zip(new, map(tuple, guesses)))
+        tokens, ends = flat.tolist(), np.searchsorted(word, np.arange(1, len(new) + 1)).tolist()
+        self.known.update((w, tuple(tokens[a:b])) for w, a, b in zip(new, [0, *ends], ends))
         failed = np.flatnonzero(failing)
         self.known.update(zip([new[i] for i in failed], self.merged([raw[i] for i in failed])))
 
