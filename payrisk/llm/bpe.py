@@ -18,6 +18,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,23 +38,21 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-def in_portions(texts: Iterable[str], size: int = 1_000_000) -> Iterator[list[str]]:
-    """Cut a list of texts into lists of about ``size`` characters; a longer text is a list of its own."""
-    some, held = [], 0
-    for text in texts:
-        some.append(text)
-        held += len(text)
-        if held >= size:
-            yield some
-            some, held = [], 0
-    if some:
-        yield some
+def in_portions(batch: pa.RecordBatch, column: str, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices with about ``size`` bytes of text each; a longer text is a slice of its own."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        held = before[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(before, held + size, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 class BytePairCodec:
     """Encodes texts to ids and back, by a byte-level tokenizer file's text (``model`` and ``added_tokens``)."""
 
-    def __init__(self, tokenizer_json: str, cached_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, cached_words: int = 150_000):
         spec, symbols = json.loads(tokenizer_json), byte_symbols()
         if spec["model"]["type"] != "BPE" or spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
@@ -202,19 +201,18 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """Token ids of each text; the tokenizer's special strings become their own ids."""
-        for some in in_portions(texts):
-            # Odd pieces are special strings.
-            pieces = [[self.words.findall(p) if i % 2 == 0 else p for i, p in enumerate(
-                self.specials.split(text) if self.specials else [text])] for text in some]
-            self.learn(set().union(*(p for text in pieces for p in text[::2])))
-            for text in pieces:
-                ids: list[int] = []
-                for i, piece in enumerate(text):
-                    if i % 2:
-                        ids.append(self.special[piece])
-                    else:
-                        ids.extend(chain.from_iterable(map(self.known.__getitem__, piece)))
-                yield ids
+        # Odd pieces are special strings.
+        pieces = [[self.words.findall(p) if i % 2 == 0 else p for i, p in enumerate(
+            self.specials.split(text) if self.specials else [text])] for text in texts]
+        self.learn(set().union(*(p for text in pieces for p in text[::2])))
+        for text in pieces:
+            ids: list[int] = []
+            for i, piece in enumerate(text):
+                if i % 2:
+                    ids.append(self.special[piece])
+                else:
+                    ids.extend(chain.from_iterable(map(self.known.__getitem__, piece)))
+            yield ids
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ids stand for; bytes that are no UTF-8 become replacement characters."""
@@ -232,40 +230,59 @@ def codec_of(tokenizer_json: str) -> BytePairCodec:
     return BytePairCodec(tokenizer_json)
 
 
-ENCODED_SCHEMA = "id long, ids array<int>, decoded string"
-DIGEST_SCHEMA = "id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-
-
 def _sha256(value: str) -> str:
     return hashlib.sha256(value.encode()).hexdigest()
 
 
+def _encoded(ids: Iterator[list[int]], codec: BytePairCodec) -> dict[str, pa.Array]:
+    arrays = [np.array(i, np.int32) for i in ids]
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return {"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))}
+
+
+def _digests(ids: Iterator[list[int]], codec: BytePairCodec) -> dict[str, pa.Array]:
+    rows = [(len(i), _sha256(",".join(map(str, i))), _sha256(codec.decode(i))) for i in ids]
+    columns = list(zip(*rows)) or [()] * 3
+    return {"n_tokens": pa.array(columns[0], pa.int64()), "ids_sha256": pa.array(columns[1], pa.string()),
+            "decoded_sha256": pa.array(columns[2], pa.string())}
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, digests: bool = False, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """Encode whole texts and decode the ids again.
+    """Encode whole texts.
 
     ``tokenizer`` is the path of a byte-level tokenizer file.  Returns per row
-    the id, ``ids`` and ``decoded``, or with ``digests`` the id, ``n_tokens``,
-    ``ids_sha256`` (of the decimal ids joined by commas) and
-    ``decoded_sha256``.  A null text counts as empty and has no tokens.
+    the id and ``ids``, or with ``digests`` the id, ``n_tokens``, ``ids_sha256``
+    (of the decimal ids joined by commas) and ``decoded_sha256`` (of the text
+    that the ids decode to).  A null text counts as empty and has no tokens.
     """
-    spark = docs.sparkSession
+    spark, make = docs.sparkSession, _digests if digests else _encoded
     # The file's size does not depend on the corpus.
     spec = spark.sparkContext.broadcast(tokenizer_text(spark, tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(spec.value)
         for batch in batches:
-            columns: tuple[list, ...] = ([], [], [])
-            for ids in codec.encode([text or "" for text in batch.column("text").to_pylist()]):
-                decoded = codec.decode(ids)
-                row = (len(ids), _sha256(",".join(map(str, ids))), _sha256(decoded)) if digests else (ids, decoded)
-                for column, value in zip(columns, row):
-                    column.append(value)
-            kinds = [pa.int64(), pa.string(), pa.string()] if digests else [pa.list_(pa.int32()), pa.string()]
-            names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["ids", "decoded"]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, columns[:len(kinds)], kinds)],
-                                             names=["id", *names])
+            for part in in_portions(batch, "text"):
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                columns = {"id": part.column("id"), **make(codec.encode(texts), codec)}
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, DIGEST_SCHEMA if digests else ENCODED_SCHEMA).withColumnRenamed("id", id_column)
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"
+    return rows.mapInArrow(run, f"id long, {schema}").withColumnRenamed("id", id_column)
+
+
+def decode_documents(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
+    """Turn token ids back into texts: the id and ``text``.  Null ids give an empty text."""
+    spark = encoded.sparkSession
+    spec = spark.sparkContext.broadcast(tokenizer_text(spark, tokenizer))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(spec.value)
+        for batch in batches:
+            texts = [codec.decode(ids.as_py() or ()) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], names=["id", "text"])
+
+    rows = encoded.select(F.col(id_column).cast("long").alias("id"), F.col(ids_column).alias("ids"))
+    return rows.mapInArrow(run, "id long, text string").withColumnRenamed("id", id_column)

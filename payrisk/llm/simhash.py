@@ -114,16 +114,17 @@ def _compare(radius: int, block: int = 1024):
                 yield x[at], y[to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, own = None, np.zeros(0, np.int64)
+        tile, own = None, np.zeros(0, np.uint64)
         for batch in batches:
             tiles, visitor, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("tile", "visitor", "fingerprint"))
+            marks = marks.view(np.uint64)  # of a negative number, bit counts take the absolute value
             found = []
             cuts = np.flatnonzero(np.diff(tiles)) + 1
             for a, b in zip([0, *cuts], [*cuts, len(tiles)]):
                 if a == b:
                     continue
                 if tiles[a] != tile:
-                    tile, own = tiles[a], np.zeros(0, np.int64)
+                    tile, own = tiles[a], np.zeros(0, np.uint64)
                 guests = a + int(np.searchsorted(visitor[a:b], True))
                 new = marks[a:guests]
                 own = np.concatenate([own, new]) if len(own) else new
@@ -131,7 +132,7 @@ def _compare(radius: int, block: int = 1024):
                 if guests < b and len(own):
                     found += pairs(marks[guests:b], own)
             if found:
-                left, right = (np.concatenate(x) for x in zip(*found))
+                left, right = (np.concatenate(x).view(np.int64) for x in zip(*found))
                 left, right = _stars(left, right)
                 yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], names=["a", "b"])
     return run
