@@ -135,7 +135,7 @@ class ToxicityModel:
             else:
                 known = next(((kind, 0.0) for kind, words in kinds if word in words),
                              ("insult", weight) if weight else ("word", 0.0))
-            if len(self.met) > 300_000:
+            if len(self.met) > 100_000:
                 self.met.clear()
             self.met[word] = known
         return known
@@ -145,7 +145,7 @@ class ToxicityModel:
         tokens = TOKENS.findall(text.lower())
         words = set(tokens) - self.plain
         hot = {t for t in words if self.symbol(t)[0] in ("insult", "threat")}
-        if len(self.plain) > 300_000:
+        if len(self.plain) > 100_000:
             self.plain.clear()
         self.plain |= words - hot
         if not hot:
