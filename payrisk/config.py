@@ -27,11 +27,11 @@ PAYMENT, REVERSAL, WITHDRAWAL = "pago", "reversa", "retiro"
 APPROVED, REJECTED, PENDING = "aprobado", "rechazado", "pendiente"
 
 # Identifier shapes; each must match the whole value.
-TRANSACTION_ID_PATTERN = r"^TXN-[0-9]{8}-[0-9]{5}$"
-USER_ID_PATTERN = r"^USR-[0-9]{6}$"
-MERCHANT_ID_PATTERN = r"^MCH-[0-9]{5}$"
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
-PHONE_PATTERN = r"^\+[0-9]{8,15}$"
+TRANSACTION_ID_PATTERN = r"^TXN-[0-9]{8}-[0-9]{5}\z"
+USER_ID_PATTERN = r"^USR-[0-9]{6}\z"
+MERCHANT_ID_PATTERN = r"^MCH-[0-9]{5}\z"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+PHONE_PATTERN = r"^\+[0-9]{8,15}\z"
 
 # Date layouts tried in order for every business date.
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyyMMdd")

@@ -19,11 +19,12 @@ RATE_UNITS = 10_000  # rates and scores are kept in ten-thousandths
 def half_up_ratio(numerator: Column, denominator: Column) -> Column:
     """round_half_up(numerator / denominator) for integers with numerator >= 0, denominator > 0.
 
-    NULL when the denominator is zero or NULL.  Uses decimal(38,0) so large sums never overflow.
+    NULL when the denominator is zero or NULL.  Uses decimal(38,0) so large sums never overflow, and
+    integer division, since a decimal quotient is itself rounded.
     """
     n = numerator.cast("decimal(38,0)")
     d = denominator.cast("decimal(38,0)")
-    return F.when(d > 0, F.floor((n * 2 + d) / (d * 2)).cast("decimal(38,0)"))
+    return F.when(d > 0, F.call_function("div", n * 2 + d, d * 2).cast("decimal(38,0)"))
 
 
 def ratio_4dp(count: Column, total: Column) -> Column:

@@ -17,6 +17,18 @@ _DATE_SHAPES = {
 }
 
 
+def is_complete_json(text: Column) -> Column:
+    """Whether ``text`` is one whole JSON value, with nothing after it and no single-quoted strings.
+
+    Spark's parser stops at the end of the first value.  Wrapped in an object and in a list, text with
+    anything behind that value is broken in one of the two.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)["v"]
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    return F.coalesce((field.isNotNull() & (F.size(items) == 1)) | (F.trim(text) == "null"), F.lit(False))
+
+
 def parse_amount(c: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
     """Keep only digits, '.' and '-', then cast to decimal, rounding half up.
 

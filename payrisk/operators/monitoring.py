@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.config import LayerPatterns
+from payrisk.functions.parse import is_complete_json
 from payrisk.functions.exact import utc_date
 
 DETAILS_SCHEMA = (
@@ -30,7 +31,7 @@ def whole_number(text: Column) -> Column:
 def parse_details(events: DataFrame) -> DataFrame:
     """Events with ``_parsed`` (details parse as a JSON object), ``_d`` (typed details) and ``dataset_name``."""
     return events.withColumns({
-        "_parsed": F.from_json("details", "map<string,string>").isNotNull(),
+        "_parsed": is_complete_json(F.col("details")) & F.from_json("details", "map<string,string>").isNotNull(),
         "_d": F.from_json("details", DETAILS_SCHEMA),
         "dataset_name": F.col("origin.flow_name"),
     }).withColumn("_d", F.when(F.col("_parsed"), F.col("_d")))

@@ -13,6 +13,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` on its file system unless it exists."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     """Integer values of the committed ``column=<value>`` partition folders directly under ``path``."""
     if not path_exists(spark, path):

@@ -67,7 +67,8 @@ class FirstArrivalSink:
         """Keys of all batches before ``batch_id``: the latest snapshot below it plus newer partitions."""
         if not path_exists(spark, self.state_path):
             return None
-        snapshots = [v for v in partition_values(spark, self.snapshot_path, "upto") if v < batch_id]
+        snapshots = [v for v in partition_values(spark, self.snapshot_path, "upto")
+                     if v < batch_id and self._complete(spark, v)]
         recent = spark.read.parquet(self.state_path).where(F.col(BATCH_COLUMN) < batch_id)
         if not snapshots:
             return recent.select(self.key)
@@ -75,10 +76,14 @@ class FirstArrivalSink:
         base = spark.read.parquet(f"{self.snapshot_path}/upto={upto}").select(self.key)
         return base.unionByName(recent.where(F.col(BATCH_COLUMN) > upto).select(self.key))
 
+    def _complete(self, spark: SparkSession, upto: int) -> bool:
+        """Whether a snapshot's write was committed; one that was cut short is passed over and written again."""
+        return path_exists(spark, f"{self.snapshot_path}/upto={upto}/_SUCCESS")
+
     def _compact(self, spark: SparkSession, batch_id: int) -> None:
         """Write the keys of batches up to ``batch_id`` as one snapshot, once."""
         target = f"{self.snapshot_path}/upto={batch_id}"
-        if (batch_id + 1) % self.compact_every or path_exists(spark, target):
+        if (batch_id + 1) % self.compact_every or self._complete(spark, batch_id):
             return
         keys = self._seen_keys(spark, batch_id + 1)
         if keys is not None:
@@ -132,7 +137,10 @@ def start_silver_stream(stream: DataFrame, source_name: str, root: str, checkpoi
 
 
 def read_silver(spark: SparkSession, root: str, source_name: str) -> DataFrame:
-    """The silver rows a stream has appended so far."""
+    """The silver rows a stream has appended so far; none while no row has been accepted."""
+    if not partition_values(spark, f"{root}/silver", BATCH_COLUMN):
+        # Every silver row is a first arrival, with the same columns.
+        return read_first_arrivals(spark, root).where("false").select(*silver_columns(source_name))
     return spark.read.parquet(f"{root}/silver").select(*silver_columns(source_name))
 
 

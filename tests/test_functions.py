@@ -7,8 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from payrisk.config import USER_ID_PATTERN
 from payrisk.functions import clean_string, normalize_lower, normalize_upper, parse_amount, parse_date, record_hash
-from payrisk.functions.exact import band, half_up_ratio, mean_cents_half_up, utc_date
+from payrisk.functions.exact import band, half_up_ratio, mean_cents_half_up, ratio_4dp, utc_date
+from payrisk.functions.parse import is_complete_json
 
 
 def _one(spark, col, values, schema="s string"):
@@ -50,7 +52,7 @@ def test_record_hash_matches_sha256_and_skips_nulls(spark):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 10**9), st.integers(1, 10**6)), min_size=1, max_size=20))
+@given(st.lists(st.tuples(st.integers(0, 10**9), st.integers(1, 10**10)), min_size=1, max_size=20))
 def test_half_up_ratio_is_exact(spark, pairs):
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [r[0] for r in df.select(half_up_ratio(F.col("n"), F.col("d"))).collect()]
@@ -80,3 +82,20 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date(F.col("t"))).first()[0] == dt.date(2026, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_ratio_of_a_large_group_is_not_rounded_twice(spark):
+    df = spark.createDataFrame([(333_351, 1_000_003)], "n long, d long")
+    assert df.select(ratio_4dp(F.col("n"), F.col("d"))).first()[0] == 3333
+
+
+def test_complete_json(spark):
+    cases = {'{"a": 1}': True, '[1, {"b": null}]': True, '"x"': True, "null": True, '{"a": 1} junk': False,
+             '{"a": 1} {"b": 2}': False, '{"a": 1}, {"b": 2}': False, "{'a': 1}": False, '{"a": ': False, "": False,
+             None: False}
+    assert dict(zip(cases, _one(spark, is_complete_json(F.col("s")), list(cases)))) == cases
+
+
+def test_patterns_match_the_whole_value(spark):
+    values = ["USR-123456", "USR-123456\n", "xUSR-123456"]
+    assert _one(spark, F.col("s").rlike(USER_ID_PATTERN), values) == [True, False, False]

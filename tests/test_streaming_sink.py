@@ -65,3 +65,25 @@ def test_compacted_key_state_gives_the_same_silver(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/out/seen_keys")) == [f"upto={i}" for i in (1, 3, 5, 7, 9)]
     got = read_silver(spark, f"{scratch}/out", TRANSACTIONS).drop("_ingestion_timestamp")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_silver_is_empty_while_no_row_is_valid(spark, scratch):
+    sink = FirstArrivalSink(TRANSACTIONS, f"{scratch}/out")
+    sink(feed(spark, TRANSACTIONS, [{**TXN_OK, "amount": "abc"}]), 0)
+    assert read_silver(spark, f"{scratch}/out", TRANSACTIONS).count() == 0
+    sink(feed(spark, TRANSACTIONS, [{**TXN_OK, "transaction_id": "TXN-20260601-00077"}]), 1)
+    assert read_silver(spark, f"{scratch}/out", TRANSACTIONS).count() == 1
+
+
+def test_a_snapshot_cut_short_is_passed_over(spark, scratch):
+    import os
+
+    df = feed(spark, TRANSACTIONS, _rows())
+    expected = silver.silver_transactions(df).drop("_ingestion_timestamp")
+    sink = FirstArrivalSink(TRANSACTIONS, f"{scratch}/out", compact_every=4)
+    os.makedirs(f"{scratch}/out/seen_keys/upto=3/_temporary")  # as a writer leaves it that was killed
+    for batch_id in range(11):
+        sink(df.where(F.hour("landed_at") == batch_id), batch_id)
+    got = read_silver(spark, f"{scratch}/out", TRANSACTIONS).drop("_ingestion_timestamp")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert os.path.exists(f"{scratch}/out/seen_keys/upto=3/_SUCCESS")
