@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.config import AnomalyThresholds, MERCHANTS, TRANSACTIONS, USERS
-from payrisk.operators import integrity, marts, silver
+from payrisk.operators import integrity, marts, silver, velocity
 from payrisk.session import run_folder
 from payrisk.storage import run_concurrently
 from payrisk.sources.feeds import read_feed
@@ -96,3 +96,8 @@ def late_arrivals(spark: SparkSession, base_dir: str, min_days_late: int = 7) ->
     feed = read_feed(spark, base_dir, TRANSACTIONS)
     accepted = silver.accepted(silver.deduplicated(feed, TRANSACTIONS), TRANSACTIONS)
     return integrity.late_arrivals(accepted, min_days_late)
+
+
+def user_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and active day, counts, amounts and merchants over the last 1, 7 and 30 days."""
+    return velocity.user_velocity(_silver(spark, base_dir, TRANSACTIONS))
