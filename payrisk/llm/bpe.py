@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +27,19 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Letters and digits that Unicode holds since version 17, or has reserved; the tokenizers library, which follows
+#: version 16, takes them for other marks.
+NEWER = (r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+         r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+         r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+         r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+         r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+         r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+         r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+         r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E-\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+         r"\U0003D000-\U0003FC3F")
+WORDS_WITH_NEWER = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?(?:(?![{NEWER}])\p{{L}})+| ?(?:(?![{NEWER}])\p{{N}})+"
+                    rf"| ?(?:[^\s\p{{L}}\p{{N}}]|[{NEWER}])+|\s+(?!\S)|\s+")
 
 #: Stands between words where bytes are written as the first 256 characters.
 BREAK = "\u0100"
@@ -72,7 +86,8 @@ class BytePairCodec:
         for token, i in self.ids.items():
             self.tokens.add_word(token.decode("latin-1"), i)
         self.tokens.make_automaton()
-        self.words = regex.compile(WORDS)
+        self.words, self.newer = regex.compile(WORDS), re.compile(f"[{NEWER}]")
+        self.words_with_newer = regex.compile(WORDS_WITH_NEWER)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
                                       ) if self.special else None
         self.cached_words = cached_words
@@ -199,10 +214,15 @@ class BytePairCodec:
         self.apart.update((p, tokens == split(p)) for p, tokens in zip(new, joined))
         return np.fromiter(map(self.apart.__getitem__, pairs), bool, len(pairs))
 
+    def split(self, text: str) -> list[str]:
+        """The words that are merged on their own."""
+        plain = text.isascii() or not self.newer.search(text)
+        return (self.words if plain else self.words_with_newer).findall(text)
+
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """Token ids of each text; the tokenizer's special strings become their own ids."""
         # Odd pieces are special strings.
-        pieces = [[self.words.findall(p) if i % 2 == 0 else p for i, p in enumerate(
+        pieces = [[self.split(p) if i % 2 == 0 else p for i, p in enumerate(
             self.specials.split(text) if self.specials else [text])] for text in texts]
         self.learn(set().union(*(p for text in pieces for p in text[::2])))
         for text in pieces:

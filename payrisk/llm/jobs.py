@@ -66,7 +66,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group near-duplicate documents by SimHash."""
-    return near_duplicates(read_table(spark, base_dir, "documents")).drop("text_key")
+    return near_duplicates(read_table(spark, base_dir, "documents")).drop("text_key", "group_key")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def scan(text: str, machine: ahocorasick.Automaton) -> tuple:
     """What ``scan_licenses`` returns for one text, without the id."""
     data = text.encode().lower()
     words, starts, _ = joined_words(data, LETTERS)
-    places, base, more, duties, tagged = [], set(), set(), [], False
+    places, base, more, duties, tags, tagged = [], set(), set(), [], [], False
     for end, (size, meanings) in machine.iter(" " + words.decode("latin-1")):
         word = int(np.searchsorted(starts, end - size + 1))
         for kind, label in meanings:
@@ -126,12 +126,17 @@ def scan(text: str, machine: ahocorasick.Automaton) -> tuple:
             elif kind == "notice":
                 more.add(label)
             else:
-                at = int(word_spans(data, LETTERS)[2][word + len(TAG.split()) - 1])
-                line = data[at:].split(b"\n", 1)[0][:2000].decode("utf-8", "replace").lstrip(" :")
-                if result := evaluate(line):
-                    tagged = True
-                    more |= result[0]
-                    duties.append(result[1])
+                tags.append(word)
+    if tags:
+        _, begins, ends = word_spans(data, LETTERS)
+        # An expression lasts until its line ends or the next tag begins.
+        for word, limit in zip(tags, [*(int(begins[w]) for w in tags[1:]), len(data)]):
+            at = int(ends[word + len(TAG.split()) - 1])
+            stop = data.find(b"\n", at, limit)
+            if result := evaluate(data[at:limit if stop < 0 else stop].decode("utf-8", "replace").lstrip(" :")):
+                tagged = True
+                more |= result[0]
+                duties.append(result[1])
     duties += [duty(label) for label in ([] if tagged else base | more)]
     score = 1.0 if tagged else 0.9 if more else 0.6 if base else 0.0
     return (len(starts), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),

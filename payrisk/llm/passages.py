@@ -135,10 +135,8 @@ def _probe(block: int, parts: int):
         blocks = np.unique(hashes[(starts - docs.first[docs.document(starts)]) % block == 0])
         number, out = table.column("bin")[0].as_py(), []
         pieces = [(v, *_by_part(v, parts)) for v in (values[counts == 1], values[counts > 1], blocks)]
-        for part in range(parts):
-            sent = [_short(v[a[part]:b[part]]).tobytes() for v, a, b in pieces]
-            if any(sent):
-                out.append((part, number, *sent))
+        for part in np.flatnonzero(np.logical_or.reduce([b > a for _, a, b in pieces])).tolist():
+            out.append((part, number, *(_short(v[a[part]:b[part]]).tobytes() for v, a, b in pieces)))
         return _rows(PROBES, out)
     return run
 
@@ -190,9 +188,10 @@ def _windows(window: int, block: int, parts: int):
         starts, hashes = _candidates(docs, anchors, window, block, parts)
         values, at, counts = np.unique(hashes, return_index=True, return_counts=True)
         least = docs.ids[docs.document(starts[at])]  # documents are in order, so the first place has the smallest id
-        number = table.column("bin")[0].as_py()
+        number, (first, last) = table.column("bin")[0].as_py(), _by_part(values, parts)
+        filled = np.flatnonzero(last > first)
         return _rows(WINDOWS, [(p, number, values[a:b].tobytes(), least[a:b].tobytes(), (counts[a:b] > 1).tobytes())
-                               for p, (a, b) in enumerate(zip(*_by_part(values, parts))) if b > a])
+                               for p, a, b in zip(filled.tolist(), first[filled], last[filled])])
     return run
 
 

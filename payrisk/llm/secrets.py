@@ -29,7 +29,8 @@ IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|client_?id|account|access_?ke
                         re.IGNORECASE | re.ASCII)
 WEAK_SECRET = re.compile(r"""(?:pwd|pass|passphrase|private_?key|secret_?access_?key|auth)["']?\x20*[:=]\x20*["']?([^\s"',;]{4,})""",
                          re.IGNORECASE | re.ASCII)
-ENDPOINT = re.compile(r"""(?:[a-z][a-z0-9+.-]*://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.-]+(?::\d+)?)""",
+#: The part before ``://`` is bounded, so that long runs of letters are not read again from each of them.
+ENDPOINT = re.compile(r"""(?:[a-z][a-z0-9+.-]{0,30}://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.-]+(?::\d+)?)""",
                       re.IGNORECASE | re.ASCII)
 #: A cheap test for texts that can hold weak parts: all of them need one of these marks.
 ASSIGNMENT = re.compile(r"[:=]")

@@ -143,7 +143,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, segments
     """Group texts whose fingerprints differ in ``radius`` bits or fewer, directly or through others.
 
     Returns per row the id, ``text_key``, ``fingerprint`` (16 hexadecimal
-    digits) and ``component_id``, the smallest id of its group.
+    digits), ``component_id``, the smallest id of its group, and ``group_key``,
+    which tells groups apart even where ids are null or repeated.
 
     Texts without words have fingerprint zero and are linked like any others.  A
     null text counts as empty.  Null ids are passed over when a group's smallest
@@ -159,7 +160,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, segments
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     # Written, so that the last join reads two plain tables, whose hot keys Spark can split.
-    groups = written(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint_groups")
+    groups = written(rooted.join(smallest, "root").select("fingerprint", "component_id", F.col("root").alias("group_key")), "fingerprint_groups")
     return rows.join(groups, "fingerprint").select(
         F.col("id").alias(id_column), "text_key",
-        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group_key")

@@ -244,15 +244,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text",
-                   keep_columns: bool = False) -> DataFrame:
+                   keep_rows: bool = False) -> DataFrame:
     """Score every whole text: the id, ``clause_sum``, ``clause_max`` and ``score`` from 0 to 1.
 
-    With ``keep_columns`` the rows keep all columns of ``docs``, which must not
-    have those names.  A null text counts as empty and gets the score of a text
-    without findings.
+    With ``keep_rows`` the whole input row comes in place of the id, as the
+    struct ``row``, so columns of any name are safe.  A null text counts as
+    empty and gets the score of a text without findings.
     """
-    if keep_columns:
-        rows = docs.withColumn("text to score", F.col(text_column))
+    if keep_rows:
+        rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text to score"))
     else:
         rows = docs.select(id_column, F.col(text_column).alias("text to score"))
     schema = T.StructType(rows.schema.fields[:-1]).add("clause_sum", "double").add("clause_max", "double").add("score", "double")
