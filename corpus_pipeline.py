@@ -23,7 +23,7 @@ from payrisk.sources.feeds import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below one half."""
     labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id")))
-    return score_toxicity(docs, learn_toxicity(docs, labels), keep_columns=True).where("score < 0.5").select(docs.columns)
+    return score_toxicity(docs, learn_toxicity(docs, labels), keep_rows=True).where("score < 0.5").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,20 +33,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy(F.col("doc_id").alias("id"), "component_id").agg(F.min("text_key").alias("text_key")))
-    return keep_rows(docs, kept)
+    """Keep the document with the smallest id of each group of near duplicates; a null id is the last choice."""
+    choice = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), "text_key")).alias("first")
+    return keep_rows(docs, near_duplicates(docs).groupBy("group_key").agg(choice).select("first.id", "first.text_key"))
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Put the documents in the order of a stream that holds the sources' target weights at any point."""
-    places = mix_sources(docs).select(F.col("doc_id").alias("__id"), "text_key", "slot", "in_block")
-    placed = (docs.withColumn("__key", text_key(F.col("text")))
-              .join(places.dropDuplicates(["__id", "text_key"]),
-                    F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("text_key"))))
-    return placed.orderBy("slot", "in_block").select(docs.columns)
+    key = F.struct("doc_id", text_key(F.col("text")).alias("text_key")).alias("key")
+    places = (mix_sources(docs).groupBy(F.struct("doc_id", "text_key").alias("key"))
+              .agg(F.min(F.struct("slot", "in_block")).alias("place")))
+    return docs.select(F.struct("*").alias("row"), key).join(places, "key").orderBy("place").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
