@@ -11,6 +11,7 @@ from payrisk.operators.cleaning import stamp_lineage
 from payrisk.operators.dedup import first_arrival
 from payrisk.sources import landed, manifest
 from payrisk.sources.feeds import FIELDS, LINEAGE_COLUMNS, read_feed, read_table
+from payrisk.storage import publishes
 
 
 def _feed(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
@@ -58,16 +59,19 @@ def bronze(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
     return stamp_lineage(_feed(spark, base_dir, source), source).select(*FIELDS[source], *LINEAGE_COLUMNS)
 
 
+@publishes
 def bronze_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw transactions with lineage."""
     return bronze(spark, base_dir, TRANSACTIONS)
 
 
+@publishes
 def bronze_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw merchants with lineage."""
     return bronze(spark, base_dir, MERCHANTS)
 
 
+@publishes
 def bronze_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw users with lineage."""
     return bronze(spark, base_dir, USERS)
@@ -80,16 +84,19 @@ def dedup_first_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     return firsts.select("transaction_id", *[c for c in clean.columns if c != "transaction_id"])
 
 
+@publishes
 def silver_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid first-arrival transactions."""
     return silver.silver_transactions(_feed(spark, base_dir, TRANSACTIONS))
 
 
+@publishes
 def silver_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid first-arrival merchants."""
     return silver.silver_merchants(_feed(spark, base_dir, MERCHANTS))
 
 
+@publishes
 def silver_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid first-arrival users."""
     return silver.silver_users(_feed(spark, base_dir, USERS))
@@ -100,16 +107,19 @@ def rule_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.rule_results({s: _feed(spark, base_dir, s) for s in (TRANSACTIONS, MERCHANTS, USERS)})
 
 
+@publishes
 def quarantine_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected transactions with their first failing reason."""
     return quarantine.quarantine_transactions(_feed(spark, base_dir, TRANSACTIONS))
 
 
+@publishes
 def quarantine_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected merchants with their first failing reason."""
     return quarantine.quarantine_merchants(_feed(spark, base_dir, MERCHANTS))
 
 
+@publishes
 def quarantine_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected users with their first failing reason."""
     return quarantine.quarantine_users(_feed(spark, base_dir, USERS))
@@ -120,6 +130,7 @@ def masked_quarantine_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine.masked_quarantine_users(_feed(spark, base_dir, USERS))
 
 
+@publishes
 def quarantine_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three quarantines in one envelope, duplicates kept."""
     clock = F.current_timestamp()
@@ -165,16 +176,19 @@ def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landed_lines")
 
 
+@publishes
 def ingest_transaction_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed transaction CSV files parsed into bronze rows."""
     return landed.ingest_transaction_csv(_landed(spark, base_dir))
 
 
+@publishes
 def ingest_merchant_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed merchant JSON files (JSON Lines or one document) parsed into bronze rows."""
     return landed.ingest_merchant_json(_landed(spark, base_dir))
 
 
+@publishes
 def ingest_user_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed pipe-delimited user files parsed into bronze rows."""
     return landed.ingest_user_delimited(_landed(spark, base_dir))

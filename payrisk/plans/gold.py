@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.config import AnomalyThresholds, MERCHANTS, TRANSACTIONS, USERS
 from payrisk.operators import integrity, marts, silver, velocity
 from payrisk.session import run_folder
-from payrisk.storage import run_concurrently
+from payrisk.storage import publishes, run_concurrently
 from payrisk.sources.feeds import read_feed
 
 
@@ -16,27 +16,29 @@ def _silver(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
     return silver.silver(read_feed(spark, base_dir, source), source)
 
 
+@publishes
 def merchant_risk_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily merchant-channel-currency risk KPIs."""
     return marts.merchant_risk_kpis(_silver(spark, base_dir, TRANSACTIONS), _silver(spark, base_dir, MERCHANTS))
 
 
+@publishes
 def daily_reversal_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily reversal and rejection rates by country, category, channel and currency."""
     return marts.daily_reversal_rate(_silver(spark, base_dir, TRANSACTIONS), _silver(spark, base_dir, MERCHANTS))
 
 
+@publishes
 def user_channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and channel activity, rates and risk band."""
     return marts.user_channel_summary(_silver(spark, base_dir, TRANSACTIONS), _silver(spark, base_dir, USERS))
 
 
+@publishes
 def merchant_anomaly_candidates(spark: SparkSession, base_dir: str,
                                 thresholds: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
     """Anomalous KPI rows, read back from the written KPI mart."""
-    out = run_folder(spark, "gold")
-    merchant_risk_kpis(spark, base_dir).write.mode("overwrite").parquet(f"{out}/merchant_risk_kpis")
-    return marts.merchant_anomaly_candidates(spark.read.parquet(f"{out}/merchant_risk_kpis"), thresholds)
+    return marts.merchant_anomaly_candidates(merchant_risk_kpis(spark, base_dir), thresholds)
 
 
 def write_gold(spark: SparkSession, base_dir: str, out_dir: str,

@@ -11,9 +11,10 @@ from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
 from payrisk.operators import star
 from payrisk.plans.gold import _silver
 from payrisk.session import run_folder
-from payrisk.storage import run_concurrently
+from payrisk.storage import publishes, run_concurrently
 
 
+@publishes
 def dim_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant dimension."""
     return star.dim_merchant(_silver(spark, base_dir, MERCHANTS))
@@ -24,21 +25,25 @@ def preferred_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.preferred_channel(_silver(spark, base_dir, TRANSACTIONS))
 
 
+@publishes
 def dim_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """User dimension with preferred channel."""
     return star.dim_user(_silver(spark, base_dir, USERS), _silver(spark, base_dir, TRANSACTIONS))
 
 
+@publishes
 def dim_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel dimension."""
     return star.dim_channel(_silver(spark, base_dir, TRANSACTIONS))
 
 
+@publishes
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date dimension over observed business dates."""
     return star.dim_date(_silver(spark, base_dir, TRANSACTIONS))
 
 
+@publishes
 def fact_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aggregated transaction fact."""
     return star.fact_transactions(_silver(spark, base_dir, TRANSACTIONS))
@@ -84,6 +89,7 @@ def _write_fact_and_merchants(spark: SparkSession, base_dir: str) -> str:
     return out
 
 
+@publishes
 def rollup_merchant_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant-channel rollup, computed from the written fact and merchant dimension."""
     out = _write_fact_and_merchants(spark, base_dir)
@@ -91,6 +97,7 @@ def rollup_merchant_channel(spark: SparkSession, base_dir: str) -> DataFrame:
                                         spark.read.parquet(f"{out}/dim_merchant"))
 
 
+@publishes
 def rollup_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily rollup, computed from the written fact and merchant dimension."""
     out = _write_fact_and_merchants(spark, base_dir)

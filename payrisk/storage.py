@@ -2,8 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.session import run_folder
+
+Job = Callable[..., DataFrame]
+
+
+def publishes(job: Job) -> Job:
+    """Let a job leave its result as a stored table, named after the job, and return what that table holds.
+
+    Every run writes a table of its own under the storage root, so readers of
+    an earlier one are never disturbed.
+    """
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        df = job(spark, *args, **kwargs)
+        path = run_folder(spark, job.__name__)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    return run
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""

@@ -6,6 +6,12 @@ import pytest
 
 from payrisk.plans import batch, gold, monitoring, privacy, star
 
+
+def computed(job):
+    """The job without its last step of storing the result, so that its own plan shows."""
+    return getattr(job, "__wrapped__", job)
+
+
 JOBS = [batch.silver_transactions, batch.quarantine_all, batch.file_quality_report, batch.ignored_corrections,
         gold.merchant_risk_kpis, gold.daily_reversal_rate, gold.user_channel_summary, gold.orphan_references,
         gold.reversal_reference_check, star.fact_transactions, star.dim_user, privacy.legacy_row_filter,
@@ -18,7 +24,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_no_python_and_no_cartesian(spark, data_dir, job):
-    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(computed(job)(spark, os.path.join(data_dir, "sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
 
@@ -27,12 +33,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     df = monitoring.records_by_layer(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,flow_progress)]" in plan
-    scan = star.dim_channel(spark, os.path.join(data_dir, "sf0.001"))
+    scan = computed(star.dim_channel)(spark, os.path.join(data_dir, "sf0.001"))
     assert "ReadSchema: struct<transaction_id:string,user_id:string,merchant_id:string,channel:string" in _plan(scan)
 
 
 def test_aggregation_happens_before_the_dimension_join(spark, data_dir):
-    df = gold.merchant_risk_kpis(spark, os.path.join(data_dir, "sf0.001"))
+    df = computed(gold.merchant_risk_kpis)(spark, os.path.join(data_dir, "sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join LeftOuter")
     assert join_at >= 0 and "Aggregate" in optimized[join_at:]
@@ -40,7 +46,7 @@ def test_aggregation_happens_before_the_dimension_join(spark, data_dir):
 
 def test_dedup_combines_before_the_shuffle(spark, data_dir):
     """A hot key is reduced per task: the partial aggregate sits below the exchange."""
-    plan = _plan(batch.dedup_first_arrival(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(computed(batch.dedup_first_arrival)(spark, os.path.join(data_dir, "sf0.001")))
     partial = plan.find("partial_min")
     exchange = plan.find("Exchange hashpartitioning(transaction_id")
     assert partial > exchange >= 0  # the plan prints top-down, so the partial step appears after its exchange
