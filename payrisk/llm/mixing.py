@@ -1,95 +1,89 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-The output is a row of slots, each filled by one block of rows.  Block ``k`` of
-a source with weight ``w`` may not come before slot ``floor((k - 1) / w)`` and
-is due before slot ``ceil(k / w)``; filling every slot with the released block
-that is due first keeps each source within one block of its weight at any
-point.  With weights in whole parts of a cycle the schedule repeats, so one
-cycle of fixed length tells the slot of every block of the corpus.
+The output is a row of slots, each filled by one block of rows.  In the ideal
+stream every source advances evenly by its weight, and when one runs out the
+others share its slots by theirs.  A block may not come before the slot in
+which the ideal stream begins it, and is due by the end of the slot in which
+the ideal stream completes it; filling every slot with the released block that
+is due first keeps each source within one block of the ideal at any point.
+Slots are computed in whole numbers, so nothing drifts in a long stream.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.tables import ranked, text_key, written
 
-#: Slots in one cycle; weights are rounded to whole slots of it.
-CYCLE = 1000
-
-
-def whole_parts(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Split ``cycle`` slots by ``weights``: largest remainders first, one slot each at least."""
-    total = sum(weights.values())
-    exact = {s: max(w, 0.0) / total * cycle if total else cycle / len(weights) for s, w in weights.items()}
-    parts = {s: max(1, int(x)) for s, x in exact.items()}
-    by_need = sorted(parts, key=lambda s: (parts[s] - exact[s], str(s)))
-    while (short := cycle - sum(parts.values())) > 0:
-        for s in by_need[:short]:
-            parts[s] += 1
-    while sum(parts.values()) > cycle:  # paid for by the source that is furthest above its weight
-        s = max((s for s in parts if parts[s] > 1), key=lambda s: (parts[s] - exact[s], str(s)))
-        parts[s] -= 1
-    return parts
-
-
-def cycle_slots(parts: Mapping[str | None, int]) -> list[str | None]:
-    """The source that fills each slot of one cycle: of the released blocks, the one that is due first."""
-    cycle = sum(parts.values())
-    waiting = [(0, -(-cycle // n), str(s), 1, s) for s, n in parts.items()]  # release, deadline, tie, block, source
+#: Weights are whole parts of this, finer than a float's own precision.
+WHOLE = 2**60
+
+
+def block_slots(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> Iterator[tuple[str | None, int, int]]:
+    """Give every block its slot: (source, block from 0 within the source, slot), by slot.
+
+    Holds one block per source at a time, however long the stream is.  A source
+    without weight comes when the others have run out.
+    """
+    names = sorted((s for s, n in blocks.items() if n > 0), key=lambda s: (s is None, s or ""))
+    total = sum(max(weights[s], 0.0) for s in names)
+    parts = [max(1, round(max(weights[s], 0.0) / total * WHOLE)) if total else 1 for s in names]
+    # At time t the ideal stream has given t * part blocks of each source that still has any: up to the next end of a
+    # source it is at slot done + rate * t.
+    ending = sorted((Fraction(blocks[s], w), blocks[s], w) for s, w in zip(names, parts))
+    ends, eras, done, rate = [e for e, *_ in ending], [], 0, sum(parts)
+    for _, n, w in ending:
+        eras.append((done, rate))
+        done, rate = done + n, rate - w
+
+    def upcoming(i: int, block: int, era: int, release: int) -> tuple[int, ...]:
+        n, w, end = block + 1, parts[i], ends[era]
+        if n * end.denominator > end.numerator * w:
+            era = bisect_left(ends, Fraction(n, w), era)
+        done, rate = eras[era]
+        full, rest = divmod(done * w + rate * n, w)
+        return release, full + (rest > 0), i, block, era, full  # the next block is released in slot ``full``
+
+    waiting = [upcoming(i, 0, 0, 0) for i in range(len(names))]
     heapq.heapify(waiting)
     due: list = []
-    slots = []
-    for now in range(cycle):
-        while waiting and waiting[0][0] <= now:
-            _, deadline, tie, block, s = heapq.heappop(waiting)
-            heapq.heappush(due, (deadline, tie, block, s))
-        _, tie, block, s = heapq.heappop(due)
-        slots.append(s)
-        n = parts[s]
-        if block < n:
-            heapq.heappush(waiting, (block * cycle // n, -(-(block + 1) * cycle // n), tie, block + 1, s))
-    return slots
-
-
-def phases(blocks: Mapping[str | None, int], weights: Mapping[str | None, float], cycle: int = CYCLE) -> list[tuple]:
-    """Rows (source, first_block, last_block, in_cycle, first_slot, cycle_blocks, slot_in_cycle) that place every block.
-
-    A phase lasts until a source has no block left; the others then share its
-    slots by their weights.  Block ``b`` of a source, from 0, belongs to the
-    phase with ``first_block <= b < last_block``; with ``n = b - first_block``
-    its slot is ``first_slot + n div cycle_blocks * cycle + slot_in_cycle`` of the
-    row whose ``in_cycle`` is ``n mod cycle_blocks``.
-    """
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done = dict.fromkeys(left, 0)
-    slot, rows = 0, []
-    while left:
-        parts = whole_parts({s: weights[s] for s in left}, cycle)
-        places: dict = {s: [] for s in left}
-        for at, s in enumerate(cycle_slots(parts)):
-            places[s].append(at)
-        # The first source to fill its last block ends the phase.
-        end = min((n - 1) // parts[s] * cycle + places[s][(n - 1) % parts[s]] + 1 for s, n in left.items())
-        for s in list(left):
-            full, rest = divmod(end, cycle)
-            used = full * parts[s] + sum(at < rest for at in places[s])
-            if used:
-                rows += [(s, done[s], done[s] + used, k, slot, parts[s], at) for k, at in enumerate(places[s])]
-            done[s] += used
-            left[s] -= used
-            if not left[s]:
-                del left[s]
-        slot += end
-    return rows
-
-
-PHASE_SCHEMA = ("source string, first_block long, last_block long, in_cycle long, first_slot long, "
-                "cycle_blocks long, slot_in_cycle long")
+    for slot in range(done):
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(due, heapq.heappop(waiting)[1:])
+        _, i, block, era, release = heapq.heappop(due)
+        yield names[i], block, slot
+        if block + 1 < blocks[names[i]]:
+            heapq.heappush(waiting, upcoming(i, block + 1, era, release))
+
+
+def _schedule(weights: Mapping[str | None, float] | None, temperature: float, block_rows: int, batch_rows: int = 50_000):
+    """From the row count of every source to the slot of every block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict = {}
+        for batch in batches:
+            counts.update(zip(batch.column("source").to_pylist(), batch.column("n").to_pylist()))
+        if weights:
+            least = min(weights.values())
+            shares = {s: float(weights.get(s, least)) for s in counts}
+        else:
+            shares = {s: n**temperature for s, n in counts.items()}
+        total = sum(shares.values()) or 1.0
+        slots = block_slots({s: -(-n // block_rows) for s, n in counts.items()}, shares)
+        while some := list(islice(slots, batch_rows)):
+            source, block, slot = zip(*some)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(source, pa.string()), pa.array(block, pa.int64()), pa.array(slot, pa.int64()),
+                 pa.array([shares[s] / total for s in source], pa.float64())],
+                names=["source", "block", "slot", "target_weight"])
+    return run
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_rows: int = 64,
@@ -108,42 +102,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     counts to the power ``temperature``, which lifts small sources.  Rows are
     shuffled within their source by a seeded hash.  A null source is a source
     of its own; an empty table gives an empty result.  More than
-    ``max_sources`` sources, at most half a cycle, raise a ``ValueError``.
+    ``max_sources`` sources raise a ``ValueError``.
     """
-    if max_sources > CYCLE // 2:
-        raise ValueError(f"max_sources is {CYCLE // 2} at most")
-    spark = docs.sparkSession
     rows = written(docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("text_key"),
                                F.col(source_column).cast("string").alias("source"),
                                F.xxhash64(F.lit(seed), F.col(id_column), text_key(F.col(text_column))).alias("shuffled")),
                    "mixing_rows")
-    counts = {r["source"]: r["n"] for r in
-              rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).limit(max_sources + 1).collect()}
-    if len(counts) > max_sources:
+    if rows.select("source").distinct().limit(max_sources + 1).count() > max_sources:
         raise ValueError(f"more than {max_sources} sources; give coarser ones")
-    if weights:
-        least = min(weights.values())
-        shares = {s: float(weights.get(s, least)) for s in counts}
-    else:
-        shares = {s: n**temperature for s, n in counts.items()}
-    total = sum(shares.values()) or 1.0
-    table = phases({s: -(-n // block_rows) for s, n in counts.items()}, shares)
-    schedule = spark.createDataFrame([(*r, shares[r[0]] / total) for r in table], PHASE_SCHEMA + ", target_weight double")
+    # One task reads a row per source and sends a row per block; rows themselves never meet in it.
+    slots = (rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).repartition(1)
+             .mapInArrow(_schedule(weights, temperature, block_rows),
+                         "source string, block long, slot long, target_weight double"))
     blocks = (ranked(rows, "source", "shuffled", ["id", "text_key"])
               .withColumns({"block": F.expr(f"(rank - 1) div {block_rows}"),
                             "in_block": ((F.col("rank") - 1) % block_rows).cast("int")}))
-    # One row per source and phase, then one per slot: at most max_sources cycles, whatever the size of the corpus.
-    eras = F.broadcast(schedule.select("source", "first_block", "last_block", "first_slot", "cycle_blocks",
-                                       "target_weight").distinct()).alias("e")
-    slots = F.broadcast(schedule.select(F.struct("source", "first_block", "in_cycle").alias("nth"), "slot_in_cycle"))
-    since = F.col("block") - F.col("e.first_block")
-    placed = (blocks.alias("b")
-              .join(eras, F.col("b.source").eqNullSafe(F.col("e.source")) & (since >= 0)
-                    & (F.col("block") < F.col("e.last_block")))
-              .select("b.*", "e.first_block", "e.first_slot", "e.cycle_blocks", "e.target_weight")
-              .withColumn("nth", F.struct("source", "first_block",
-                                          F.expr("(block - first_block) % cycle_blocks").alias("in_cycle")))
-              .join(slots, "nth"))
-    slot = F.expr(f"first_slot + (block - first_block) div cycle_blocks * {CYCLE} + slot_in_cycle")
-    return placed.select(F.col("id").alias(id_column), "text_key", "source", "target_weight", "block",
-                         slot.alias("slot"), "in_block")
+    key = F.struct("source", "block").alias("nth")
+    return (blocks.select("*", key).join(slots.select(key, "slot", "target_weight"), "nth")
+            .select(F.col("id").alias(id_column), "text_key", "source", "target_weight", "block", "slot", "in_block"))

@@ -4,13 +4,15 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pytest
 import xxhash
 
 from payrisk.llm.exact_dedup import exact_duplicates
-from payrisk.llm.mixing import CYCLE, cycle_slots, mix_sources, phases, whole_parts
+from payrisk.llm.mixing import block_slots, mix_sources
 from payrisk.llm.passages import remove_repeated_passages
 from payrisk.llm.sharding import assign_shards
 from payrisk.llm.simhash import near_duplicates
@@ -127,22 +129,26 @@ def test_shards(docs, rows):
 
 
 @pytest.mark.parametrize("weights", [{"a": 1.0}, {"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 0.97, None: 0.0201, "c": 0.0099},
-                                     {str(i): i + 1 for i in range(40)}])
+                                     {str(i): i + 1 for i in range(40)}, {"a": 0.30004, "b": 0.30004, "c": 0.39992},
+                                     {"large": 2.16, **{str(i): 1 for i in range(19)}}])
 def test_every_source_stays_within_one_block_of_its_weight(weights):
-    parts = whole_parts(weights, CYCLE)
-    assert sum(parts.values()) == CYCLE
-    given = dict.fromkeys(parts, 0)
-    for now, source in enumerate(cycle_slots(parts), 1):
+    total, given = sum(map(Fraction, weights.values())), dict.fromkeys(weights, 0)
+    shares = {s: Fraction(w) / total for s, w in weights.items()}
+    # No source runs out within the 30000 slots that are looked at.
+    for source, block, slot in islice(block_slots(dict.fromkeys(weights, 30_000), weights), 30_000):
+        assert block == given[source]
         given[source] += 1
-        assert all(abs(given[s] * CYCLE - now * n) < CYCLE for s, n in parts.items())
+        assert all(abs(given[s] - (slot + 1) * shares[s]) < 1 + 1e-9 for s in (shares if slot < 1000 or slot % 100 == 0 else [source]))
 
 
-def test_phases_place_every_block_once():
-    blocks, slots = {"a": 700, "b": 900, None: 3, "c": 0}, []
-    for source, first, last, in_cycle, slot, per_cycle, at in phases(blocks, {"a": 1, "b": 5, None: 2, "c": 1}):
-        slots += [(slot + n // per_cycle * CYCLE + at, source, first + n) for n in range(in_cycle, last - first, per_cycle)]
-    assert sorted(s for s, *_ in slots) == list(range(1603))
-    assert Counter(s for _, s, _ in slots) == {"a": 700, "b": 900, None: 3}
+def test_every_block_has_one_slot_and_the_others_share_those_of_a_source_that_ran_out():
+    blocks = {"a": 700, "b": 900, None: 3, "c": 0, "last": 5}
+    slots = list(block_slots(blocks, {"a": 1, "b": 5, None: 2, "c": 1, "last": 0}))
+    assert [slot for *_, slot in slots] == list(range(1608))
+    assert sorted(((s or "", n) for s, n, _ in slots)) == sorted((s or "", n) for s, k in blocks.items() for n in range(k))
+    assert [s for s, *_ in slots[-5:]] == ["last"] * 5
+    # After the three blocks without a source, "b" gets five slots of six until it runs out.
+    assert all(abs(sum(s == "b" for s, *_ in slots[100:n]) - (n - 100) * 5 / 6) < 2 for n in range(101, 1080))
 
 
 def test_mixed_stream(docs, rows):
