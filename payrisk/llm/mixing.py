@@ -87,8 +87,8 @@ def _schedule(weights: Mapping[str | None, float] | None, temperature: float, bl
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_rows: int = 64,
-                temperature: float = 0.7, seed: int = 29, max_sources: int = 500, id_column: str = "doc_id",
-                text_column: str = "text", source_column: str = "source") -> DataFrame:
+                temperature: float = 0.7, seed: int = 29, id_column: str = "doc_id", text_column: str = "text",
+                source_column: str = "source") -> DataFrame:
     """Give every row its place in a stream that follows the target weights.
 
     Returns the id, ``text_key``, ``source``, ``target_weight``, ``block`` (from
@@ -101,15 +101,12 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     gets the smallest share given.  Without it, shares follow the sources' row
     counts to the power ``temperature``, which lifts small sources.  Rows are
     shuffled within their source by a seeded hash.  A null source is a source
-    of its own; an empty table gives an empty result.  More than
-    ``max_sources`` sources raise a ``ValueError``.
+    of its own; an empty table gives an empty result.
     """
     rows = written(docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("text_key"),
                                F.col(source_column).cast("string").alias("source"),
                                F.xxhash64(F.lit(seed), F.col(id_column), text_key(F.col(text_column))).alias("shuffled")),
                    "mixing_rows")
-    if rows.select("source").distinct().limit(max_sources + 1).count() > max_sources:
-        raise ValueError(f"more than {max_sources} sources; give coarser ones")
     # One task reads a row per source and sends a row per block; rows themselves never meet in it.
     slots = (rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).repartition(1)
              .mapInArrow(_schedule(weights, temperature, block_rows),

@@ -159,6 +159,13 @@ def test_mixed_stream(docs, rows):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_stream_of_many_sources(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'x' AS text", "concat('site ', id % 1200) AS source")
+    got = mix_sources(docs, block_rows=1).collect()
+    assert sorted(r.doc_id for r in got) == list(range(3000))
+    assert sorted(r.slot for r in got) == list(range(3000))
+
+
 def test_nearest_neighbours(spark):
     r = np.random.default_rng(1)
     vectors = r.normal(size=(900, 12)).astype("float32")
