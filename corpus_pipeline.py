@@ -7,7 +7,7 @@ written before the next one reads it.  All but the last keep the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.bpe import encode_documents
@@ -46,9 +46,20 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     return docs.select(F.struct("*").alias("row"), key).join(places, "key").orderBy("place").select("row.*")
 
 
+def stored_place(docs: DataFrame) -> Column:
+    """Where a row stands in a table that Spark has written in order: the numbers of the task and its file, and the row.
+
+    Reading does not keep that order, since larger files come first.
+    """
+    stored = docs.metadataColumn("_metadata")
+    number = lambda pattern: F.regexp_extract(stored["file_name"], pattern, 1).cast("int")
+    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"[.-]c(\d+)\.").alias("file"),
+                    stored["row_index"].alias("row"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Encode the texts to token ids."""
-    return encode_documents(docs, tokenizer_path()).select("doc_id", "ids")
+    """Encode the texts of a stored table to token ids; sorting by ``place`` gives the order it was written in."""
+    return encode_documents(docs, tokenizer_path(), place=stored_place(docs)).select("doc_id", "place", "ids")
 
 
 STAGES = [

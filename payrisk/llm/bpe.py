@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -268,13 +269,14 @@ def _digests(ids: Iterator[list[int]], codec: BytePairCodec) -> dict[str, pa.Arr
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, digests: bool = False, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
+                     text_column: str = "text", place: Column | None = None) -> DataFrame:
     """Encode whole texts.
 
     ``tokenizer`` is the path of a byte-level tokenizer file.  Returns per row
     the id and ``ids``, or with ``digests`` the id, ``n_tokens``, ``ids_sha256``
     (of the decimal ids joined by commas) and ``decoded_sha256`` (of the text
     that the ids decode to).  A null text counts as empty and has no tokens.
+    With ``place``, its value for the row follows the id as a column of that name.
     """
     spark, make = docs.sparkSession, _digests if digests else _encoded
     # The file's size does not depend on the corpus.
@@ -285,12 +287,15 @@ def encode_documents(docs: DataFrame, tokenizer: str, digests: bool = False, id_
         for batch in batches:
             for part in in_portions(batch, "text"):
                 texts = [text or "" for text in part.column("text").to_pylist()]
-                columns = {"id": part.column("id"), **make(codec.encode(texts), codec)}
+                columns = {c: part.column(c) for c in carried} | make(codec.encode(texts), codec)
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"
-    return rows.mapInArrow(run, f"id long, {schema}").withColumnRenamed("id", id_column)
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), *([] if place is None else [place.alias("place")]),
+                       F.col(text_column).alias("text"))
+    carried = rows.columns[:-1]
+    made = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"
+    schema = T.StructType(rows.schema.fields[:-1] + T.StructType.fromDDL(made).fields)
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_column)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:

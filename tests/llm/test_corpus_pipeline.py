@@ -1,8 +1,11 @@
 """Stages of the corpus pipeline on odd rows made up for the tests."""
 
+import json
+
 import pytest
 
 import corpus_pipeline as pipeline
+from payrisk.llm.bpe import byte_symbols
 
 # Extra columns carry names that the stages use themselves.
 SCHEMA = ("doc_id long, text string, source string, score int, slot int, row int, text_key int, component_id int, "
@@ -53,3 +56,20 @@ def test_one_document_of_each_group_stays(spark, odd, base_dir):
     assert near == texts(odd.where("doc_id is null or doc_id = 7"))
     copies = table(spark, [(5, LONG, "a"), (3, LONG, "b"), (None, LONG, "b"), (3, LONG, "b")])
     assert [r.doc_id for r in pipeline.drop_near_copies(spark, copies, base_dir).collect()] == [3]
+
+
+def test_encoded_documents_keep_the_order_of_the_mixture(spark, base_dir, tmp_path, monkeypatch):
+    spec = {"model": {"type": "BPE", "vocab": byte_symbols() | {"12": 256}, "merges": ["1 2"]}, "added_tokens": [],
+            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}}
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps(spec))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    # Later rows are longer, so later files are larger, and Spark reads those first.
+    docs = table(spark, [(i, f"{i} " * (1 + i // 100 * 50), "ab"[i % 3 == 0]) for i in range(400)])
+    mixed = pipeline.order_by_mixture(spark, docs, base_dir)
+    order = [r.doc_id for r in mixed.collect()]
+    by_length = docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    for name, stored, expected in (("mixed", mixed, order), ("uneven", by_length, list(range(400)))):
+        stored.write.option("maxRecordsPerFile", 70).parquet(f"{tmp_path}/{name}")
+        encoded = pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/{name}"), base_dir)
+        assert [r.doc_id for r in encoded.orderBy("place").collect()] == expected
+    assert [r.doc_id for r in encoded.collect()] != expected
