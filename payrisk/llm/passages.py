@@ -247,6 +247,11 @@ def _removed(window: int):
 _RESULT = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
 
 
+def in_bins(rows: DataFrame, bins: int) -> DataFrame:
+    """Add ``bin``, by id and text together: rows whose ids are null or repeated spread over all bins."""
+    return rows.withColumn("bin", F.pmod(F.xxhash64("id", "text"), F.lit(bins)).cast("int"))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50, rows_per_bin: int = 2048, id_column: str = "doc_id",
                              text_column: str = "text") -> DataFrame:
     """Remove every word that lies in ``window`` words which also stand in a document with a smaller id.
@@ -265,7 +270,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, rows_per_bin: in
     last = F.lit(2**63 - 1)
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), last).alias("id"), F.col(text_column).alias("text"))
     # The three steps that read texts ask for the same rows in the same bins, so Spark moves the texts once.
-    rows = rows.withColumn("bin", F.pmod(F.xxhash64("id"), F.lit(bins)).cast("int"))
+    rows = in_bins(rows, bins)
     anchors = (rows.groupBy("bin").applyInArrow(_probe(block, bins), PROBES)
                .groupBy("part").applyInArrow(_anchors, ANCHORS))
     repeats = (rows.groupBy("bin").cogroup(anchors.groupBy("bin")).applyInArrow(_windows(window, block, bins), WINDOWS)

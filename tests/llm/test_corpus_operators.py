@@ -13,7 +13,7 @@ import xxhash
 
 from payrisk.llm.exact_dedup import exact_duplicates
 from payrisk.llm.mixing import block_slots, mix_sources
-from payrisk.llm.passages import remove_repeated_passages
+from payrisk.llm.passages import in_bins, remove_repeated_passages
 from payrisk.llm.sharding import assign_shards
 from payrisk.llm.simhash import near_duplicates
 from payrisk.llm.vector_search import nearest_neighbours
@@ -113,6 +113,11 @@ def test_repeated_passages(docs, rows):
         assert got[i].kept_text == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_rows_without_an_id_share_no_single_bin(spark):
+    rows = spark.range(1000).selectExpr("CAST(null AS long) AS id", "concat('text ', id) AS text")
+    assert max(r["count"] for r in in_bins(rows, 10).groupBy("bin").count().collect()) < 200
+
+
 def test_shards(docs, rows):
     got = assign_shards(docs, shards=7).collect()
     assert sorted(r.doc_id for r in got) == [i for i, *_ in rows]
