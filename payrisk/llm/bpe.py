@@ -19,12 +19,13 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.llm.portions import in_portions
+
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -53,17 +54,6 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-def in_portions(batch: pa.RecordBatch, column: str, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices with about ``size`` bytes of text each; a longer text is a slice of its own."""
-    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        held = before[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(before, held + size, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 class BytePairCodec:
     """Encodes texts to ids and back, by a byte-level tokenizer file's text (``model`` and ``added_tokens``)."""
 
@@ -71,6 +61,8 @@ class BytePairCodec:
         spec, symbols = json.loads(tokenizer_json), byte_symbols()
         if spec["model"]["type"] != "BPE" or spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
+        if spec["pre_tokenizer"].get("add_prefix_space") or spec["model"].get("ignore_merges"):
+            raise ValueError("tokenizers that add a leading space or ignore merges are not supported")
         to_bytes = lambda token: bytes(symbols[c] for c in token)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {to_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}

@@ -37,7 +37,17 @@ DUTIES = ("none", "notice", "share_alike", "network_share_alike", "non_commercia
 DUTY_OF = {"cc0": "none", "unlicense": "none", "0bsd": "none", "mit": "notice", "apache": "notice", "bsd": "notice",
            "isc": "notice", "cc-by-nc": "non_commercial", "cc-by-sa": "share_alike", "cc-by": "notice",
            "lgpl": "share_alike", "mpl": "share_alike", "epl": "share_alike", "agpl": "network_share_alike",
-           "gpl": "share_alike", "all-rights-reserved": "reserved"}
+           "gpl": "share_alike", "eupl": "share_alike", "cddl": "share_alike", "ofl": "share_alike", "zlib": "notice",
+           "x11": "notice", "ncsa": "notice", "postgresql": "notice", "openssl": "notice", "bsl": "notice",
+           "artistic": "notice", "python": "notice", "psf": "notice", "php": "notice", "wtfpl": "none",
+           "all-rights-reserved": "reserved"}
+#: Identifiers that a license expression may hold: short names, families with a version or variant, and own texts.
+IDENTIFIER = re.compile(r"""(?:mit(?:-0)?|isc|zlib|x11|ncsa|postgresql|openssl|0bsd|unlicense|wtfpl
+                             |(?:apache|a?gpl|lgpl|mpl|epl|eupl|cddl|ofl|bsl|bsd|artistic|python|psf|php|cc0|cc-by(?:-(?:nc|nd|sa))*)
+                              -[0-9][0-9a-z.]*(?:-[a-z0-9.]+)*\+?
+                             |licenseref-[a-z0-9.-]+)""", re.VERBOSE)
+#: What may follow ``with``.
+EXCEPTION = re.compile(r"[a-z0-9.-]*exception[a-z0-9.-]*")
 STRENGTH = {"with": 3, "and": 2, "or": 1}
 PARTS = re.compile(r"[A-Za-z0-9.+-]+|[()]")
 
@@ -49,7 +59,10 @@ def duty(label: str) -> int:
 
 
 def postfix(expression: str) -> list[str]:
-    """A license expression in postfix order; it ends where two names or operators stand side by side."""
+    """A license expression in postfix order.
+
+    It ends where two names or operators stand side by side, or at a word that names no license.
+    """
     out: list[str] = []
     waiting: list[str] = []
     operand_next = True
@@ -71,9 +84,10 @@ def postfix(expression: str) -> list[str]:
             waiting.append(part)
             operand_next = True
         else:
-            if not operand_next:
+            name = EXCEPTION if waiting and waiting[-1] == "with" else IDENTIFIER
+            if not operand_next or not name.fullmatch(part.rstrip(".")):
                 break
-            out.append(part)
+            out.append(part.rstrip("."))
             operand_next = False
     if operand_next and waiting:  # an operator without its right side
         while waiting and waiting[-1] == "(":

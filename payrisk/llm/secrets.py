@@ -54,10 +54,21 @@ def near(spans: list[tuple[int, int]], others: list[tuple[int, int]], scope: int
     return np.searchsorted(b[:, 0], a[:, 1] + scope) > np.searchsorted(b[:, 1], a[:, 0] - scope, "right")
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover, in order and apart from each other."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a < out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
 def linked_spans(text: str, base: dict[str, list[tuple[int, int]]], scope: int) -> dict[str, list[tuple[int, int]]]:
     """Weak parts with company: a secret with an identifier or endpoint, and those two with a secret."""
     weak = {}
-    strong = sorted(s for spans in base.values() for s in spans)
+    strong = merged([s for spans in base.values() for s in spans])
     for kind, pattern in (("identifier", IDENTIFIER), ("weak_secret", WEAK_SECRET), ("endpoint", ENDPOINT)):
         spans = [m.span() for m in pattern.finditer(text)]
         weak[kind] = [s for s, taken in zip(spans, near(spans, strong, -1)) if not taken]

@@ -5,8 +5,8 @@ plain word.  Small transducers pass that row on: a negation shortly before an
 insult takes most of its weight, reported speech half of it, someone addressed
 nearby adds to it, and a threat counts only when it meets a target.  Composed,
 they are one automaton whose output weights, summed over a clause, are the
-clause's score.  Insults are a short list of English words plus the words and
-word beginnings that mark toxic texts among labelled examples, in any language.
+clause's score.  Insults are the words and word beginnings that mark toxic texts
+among labelled examples, in any language; none are built in.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.llm.portions import in_portions
 from payrisk.llm.tables import written
 
 #: Words of the grammar's symbols, in English, German, French and Spanish.
-INSULTS = {"idiot", "moron", "loser", "stupid", "pathetic", "worthless", "disgusting", "scum", "trash", "clown"}
 THREATS = {"kill", "hurt", "destroy", "stab", "shoot", "töten", "umbringen", "tuer", "frapper", "matar", "golpear"}
 TARGETS = {"you", "your", "yours", "he", "she", "they", "them", "him", "du", "dich", "dir", "ihr", "euch",
            "tu", "toi", "vous", "te", "tú", "usted", "ustedes", "ellos"}
@@ -37,6 +37,8 @@ REPORTS = {"said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "dit
 TOKENS = re.compile(r"[^\W\d_]+|[.,;:!?|\n]+")
 #: Lengths of the word beginnings that are learned beside whole words.
 STEMS = (4, 5, 6, 7)
+#: A term is learned from this many toxic texts or more; chance words are left to its standard error.
+LEAST_TEXTS = 4
 
 Arc = tuple[str, str, float]
 
@@ -97,19 +99,20 @@ class Composition:
 
 def features(text: str) -> set[str]:
     """The words of a text and, marked by ``*``, their beginnings; each once."""
-    words = {t for t in TOKENS.findall(text.lower()) if t[0].isalpha() and len(t) < 40}
+    words = {t for t in TOKENS.findall(text.lower()) if t[0].isalpha()}
     return words | {w[:n] + "*" for w in words for n in STEMS if len(w) > n}
 
 
-def weigh_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Weights of terms that mark toxic texts: the log odds less twice their standard error, where above one."""
-    weights = {}
-    for term, a in toxic.items():
-        b = clean.get(term, 0)
-        odds = math.log((a + 0.5) / (n_toxic + 1)) - math.log((b + 0.5) / (n_clean + 1))
-        if (sure := odds - 2 * math.sqrt(1 / (a + 0.5) + 1 / (b + 0.5)) * (b > 0 or a < 8)) > 1:
-            weights[term] = min(sure, 6.0)
-    return weights
+def weigh_terms(counts: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Terms that mark toxic texts and their weights: the log odds less twice their standard error, where above one.
+
+    ``counts`` holds in how many toxic and clean texts a ``term`` stands.
+    """
+    toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    odds = F.log(toxic / (n_toxic + 1)) - F.log(clean / (n_clean + 1))
+    sure = odds - F.when((F.col("clean") > 0) | (F.col("toxic") < 8), 2 * F.sqrt(1 / toxic + 1 / clean)).otherwise(0)
+    return (counts.where(F.col("toxic") >= LEAST_TEXTS).select("term", F.least(sure, F.lit(6.0)).alias("weight"))
+            .where("weight > 1"))
 
 
 @dataclass
@@ -130,11 +133,8 @@ class ToxicityModel:
             weight = self.terms.get(word) or next(
                 (w for n in reversed(STEMS) if len(word) > n and (w := self.terms.get(word[:n] + "*"))), 0.0)
             kinds = (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS))
-            if word in INSULTS:
-                known = "insult", max(weight, 3.0)
-            else:
-                known = next(((kind, 0.0) for kind, words in kinds if word in words),
-                             ("insult", weight) if weight else ("word", 0.0))
+            known = next(((kind, 0.0) for kind, words in kinds if word in words),
+                         ("insult", weight) if weight else ("word", 0.0))
             if len(self.met) > 100_000:
                 self.met.clear()
             self.met[word] = known
@@ -183,26 +183,48 @@ class ToxicityModel:
         self.curve = tuple(w.tolist())
 
 
-COUNTS = "term string, toxic boolean, n long"
+def one_of_near_copies(examples: DataFrame, signatures: int = 3) -> DataFrame:
+    """Leave out most near copies of the same label, so that the words of one much copied text do not look telling.
 
+    Near copies share most runs of three words, and so the smallest hash of them under most seeds.
+    """
+    word = F.split("text", r"\s+")
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1))),
+                       lambda i: F.xxhash64(F.slice("words", i, F.lit(3))))
+    kept = examples.withColumn("words", word).withColumn("runs", runs)
+    for seed in range(signatures):
+        smallest = F.array_min(F.transform("runs", lambda h, s=seed: F.xxhash64(F.lit(s), h)))
+        kept = kept.withColumn(f"signature{seed}", smallest)
+    kept = kept.drop("words", "runs")
+    for seed in range(signatures):
+        kept = kept.dropDuplicates(["toxic", f"signature{seed}"])
+    return kept.select(*examples.columns)
 
-def _count_terms(known: set[str] | None):
-    """Per task, the number of toxic and clean texts that hold each term (of ``known``, if given)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {True: Counter(), False: Counter()}
-        for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                found = features(text or "")
-                counts[toxic].update(found if known is None else found & known)
-        for toxic, terms in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array(terms.keys(), pa.string()), pa.array([toxic] * len(terms), pa.bool_()),
-                                              pa.array(terms.values(), pa.int64())], names=["term", "toxic", "n"])
-    return run
+
+COUNTS = "term string, toxic long, clean long"
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], most_terms: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean texts each term stands, in sums that are passed on before they fill the memory."""
+    counts = {True: Counter(), False: Counter()}
+
+    def sums() -> pa.RecordBatch:
+        terms = list(counts[True].keys() | counts[False].keys())
+        columns = [pa.array([counts[toxic][t] for t in terms], pa.int64()) for toxic in (True, False)]
+        return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *columns], names=["term", "toxic", "clean"])
+
+    for batch in batches:
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+            counts[toxic].update(features(text.as_py() or ""))
+            if sum(map(len, counts.values())) > most_terms:
+                yield sums()
+                counts = {True: Counter(), False: Counter()}
+    yield sums()
 
 
 def _clause_scores(model: ToxicityModel, text_column: str = "text"):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_portions(whole, text_column)):
             texts = batch.column(text_column)
             scores = np.array([model.clauses(t.as_py() or "") for t in texts]).reshape(-1, 2)
             others = [c for c in batch.schema.names if c != text_column]
@@ -217,26 +239,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     """Fit a model to labelled texts (1 toxic, 0 not; null labels are left out).
 
     At most ``sample_rows`` labelled rows are used, chosen by a hash of their id.
-    Without labelled rows the model knows only the built-in words.
+    Equal texts count once, as toxic if at least half of their labels say so.
+    Without both toxic and clean rows the model knows no insults, only threats.
     """
     chosen = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
               .select(F.col(id_column).alias("id"), (F.col(label_column) == 1).alias("toxic"))
               .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample_rows))
     # sample_rows bounds what is sent to every task.
-    examples = written(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-                       .join(F.broadcast(chosen), "id").select("text", "toxic")
-                       .dropDuplicates(["text"]), "toxicity_examples")
+    texts = (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+             .join(F.broadcast(chosen), "id").groupBy("text")
+             .agg((F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic")))
+    examples = written(one_of_near_copies(texts), "toxicity_examples")
     sizes = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_clean:
         return ToxicityModel({})
-    counted = lambda rows, known: rows.mapInArrow(_count_terms(known), COUNTS).groupBy("term").agg(F.sum("n").alias("n"))
-    # A term must be in one toxic text of 40: a group of near copies does not make its words terms, and there are at
-    # most 40 times the terms of one text.
-    often = {r["term"]: r["n"] for r in counted(examples.where("toxic"), None)
-             .where(F.col("n") >= max(3, n_toxic // 40)).collect()}
-    clean = {r["term"]: r["n"] for r in counted(examples.where("NOT toxic"), set(often)).collect()}
-    model = ToxicityModel(weigh_terms(often, clean, n_toxic, n_clean))
+    counts = examples.mapInArrow(_count_terms, COUNTS).groupBy("term").agg(F.sum("toxic").alias("toxic"),
+                                                                           F.sum("clean").alias("clean"))
+    # Terms of at most sample_rows texts, and of those only the telling ones.
+    model = ToxicityModel({r["term"]: r["weight"] for r in weigh_terms(counts, n_toxic, n_clean).collect()})
     rows = examples.mapInArrow(_clause_scores(model), "toxic boolean, clause_sum double, clause_max double, score double")
     fit = np.array([tuple(r) for r in rows.select("toxic", "clause_sum", "clause_max").collect()], float)
     model.fit_curve(fit[:, 1:], fit[:, 0])
