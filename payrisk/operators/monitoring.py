@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payrisk.config import LayerPatterns
 from payrisk.functions.parse import is_complete_json
-from payrisk.functions.exact import utc_date
+from payrisk.functions.exact import ratio_4dp, units_to_double, utc_date
 
 DETAILS_SCHEMA = (
     "flow_progress struct<status string, metrics struct<num_output_rows string>, "
@@ -99,3 +99,25 @@ def run_summary(events: DataFrame) -> DataFrame:
         F.count_if(failed).alias("flows_failed"),
         F.sum(F.when(completed, output_rows(p))).alias("output_rows"),
     )
+
+
+def flow_outcomes(events: DataFrame, patterns: LayerPatterns = LayerPatterns()) -> DataFrame:
+    """What each flow of an update reported last: its layer, name, status and, if it completed, the rows it wrote."""
+    flows = parse_details(events.where(F.col("event_type") == FLOW_PROGRESS))
+    status = F.col("_d.flow_progress.status")
+    last = F.max_by(F.struct(status.alias("status"), output_rows(flows).alias("rows")), F.struct("timestamp", "event_id"))
+    return (flows.groupBy(F.col("dataset_name").alias("flow_name")).agg(last.alias("last"))
+            .select(layer_of(F.col("flow_name"), patterns).alias("layer"), "flow_name", "last.status",
+                    F.when(F.col("last.status") == "COMPLETED", F.col("last.rows")).alias("output_rows")))
+
+
+def rule_trend(events: DataFrame) -> DataFrame:
+    """Passed and failed records per run date, dataset and rule; of an event that was logged again the last run counts."""
+    last = F.max_by(F.struct("timestamp", "event_type", "origin", "details"), "origin.update_id").alias("e")
+    items = (quality_expectations(events.groupBy("event_id").agg(last).select("e.*"))
+             .select(utc_date(F.col("timestamp")).alias("run_date"),
+                     F.explode(F.from_json("expectations", EXPECTATIONS_SCHEMA)).alias("e")))
+    sums = items.groupBy("run_date", F.col("e.dataset").alias("dataset"), F.col("e.name").alias("rule")).agg(
+        *[F.sum(whole_number(F.col(f"e.{c}"))).alias(c) for c in ("passed_records", "failed_records")])
+    rate = ratio_4dp(F.col("failed_records"), F.col("passed_records") + F.col("failed_records"))
+    return sums.withColumn("failed_rate", units_to_double(rate))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
+from payrisk.functions.exact import utc_date
 from payrisk.operators.cleaning import clean_fields, finish_lineage, prepare_for_dedup
 from payrisk.operators.dedup import first_arrival
 from payrisk.operators.rules import RULES, SILVER_DATASETS, passes_all
@@ -75,6 +76,11 @@ def rule_count_columns(source_name: str) -> list[Column]:
             + [F.count(F.lit(1)).alias("_rows"), F.count_if(passes_all(RULES[source_name])).alias("_accepted")])
 
 
+def daily_rule_counts(first_arrivals: DataFrame, source_name: str) -> DataFrame:
+    """The counts of ``rule_count_columns`` per ``run_date``, the UTC date on which a row landed."""
+    return first_arrivals.groupBy(utc_date(F.col("landed_at")).alias("run_date")).agg(*rule_count_columns(source_name))
+
+
 def observe_rules(first_arrivals: DataFrame, source_name: str) -> tuple[DataFrame, Observation]:
     """Attach per-rule pass counts to the pass that filters silver.
 

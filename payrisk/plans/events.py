@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.config import SOURCE_NAMES
-from payrisk.operators.events import append_events, flow_progress_events, update_events
+from payrisk.operators.cleaning import clean_fields
+from payrisk.operators.dedup import first_arrival
+from payrisk.operators.events import (
+    append_events, flow_progress_events, new_update_id, rule_count_events, update_events,
+)
+from payrisk.operators.monitoring import rule_trend
 from payrisk.operators.rules import RULES
 from payrisk.operators.silver import (
-    SILVER_DATASETS, deduplicated, rule_count_columns, rule_counts_from_totals, validate,
+    SILVER_DATASETS, daily_rule_counts, deduplicated, rule_count_columns, rule_counts_from_totals, validate,
 )
 from payrisk.session import run_folder
-from payrisk.sources.feeds import read_feed
+from payrisk.sources.feeds import KEYS, read_feed
 
 
 def refresh_silver_with_events(spark: SparkSession, base_dir: str, out_dir: str,
@@ -51,3 +56,22 @@ def _totals_schema(source: str) -> str:
 def run_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh silver once and return the run events it appended."""
     return spark.read.parquet(refresh_silver_with_events(spark, base_dir, run_folder(spark, "run_event_log")))
+
+
+def log_daily_rule_counts(feeds: dict[str, DataFrame], events_path: str, pipeline_id: str = "payrisk-daily") -> None:
+    """Log, for each UTC date on which records landed, how many of that date's new keys pass each rule.
+
+    Keys of earlier dates are known, as in a run on each date.  A date that is
+    logged again, with more or the same records, replaces what was logged for it.
+    """
+    update_id = new_update_id()
+    for source, feed in feeds.items():
+        firsts = first_arrival(clean_fields(feed, source), KEYS[source])
+        append_events(rule_count_events(daily_rule_counts(firsts, source), source, pipeline_id, update_id), events_path)
+
+
+def rule_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passed and failed records per landing date and rule, read from the events that this job logs."""
+    events_path = f"{run_folder(spark, 'rule_trend_daily')}/run_events"
+    log_daily_rule_counts({s: read_feed(spark, base_dir, s) for s in SOURCE_NAMES}, events_path)
+    return rule_trend(spark.read.parquet(events_path))

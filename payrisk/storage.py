@@ -1,32 +1,57 @@
-"""Small helpers for table folders: existence checks and partition-idempotent writes."""
+"""Stored tables: whole versions that replace each other, snapshots, and partitions that are written once."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.session import run_folder
+from payrisk.session import run_folder, storage_root
 
 Job = Callable[..., DataFrame]
 
 
-def publishes(job: Job) -> Job:
-    """Let a job leave its result as a stored table, named after the job, and return what that table holds.
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the contents of the table at ``path`` and return them as stored.
 
-    Every run writes a table of its own under the storage root, so readers of
-    an earlier one are never disturbed.
+    Every write is a new version beside the older ones, and counts only once it
+    is whole.  A write that fails or is cut short leaves the former contents,
+    readers are never disturbed, and ``df`` may read the table itself.
     """
+    version = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole version of the table at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+    for version in reversed(versions):
+        if path_exists(spark, f"{path}/{version}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/{version}")
+    raise FileNotFoundError(f"no table has been written to {path}")
+
+
+def publishes(job: Job) -> Job:
+    """Let a job replace its stored table, named after the job, and return what that table holds now."""
     @wraps(job)
     def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        df = job(spark, *args, **kwargs)
-        path = run_folder(spark, job.__name__)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return replace_table(job(spark, *args, **kwargs), f"{storage_root(spark)}/tables/{job.__name__}")
     return run
 
 
+def snapshot(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the storage root and read it back, so that later steps restart from files."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -9,8 +9,8 @@ from tests.oracle import compare, duckdb_connection
 
 
 def _job(name):
-    from payrisk.plans import batch, gold, monitoring, privacy, star
-    for module in (batch, gold, star, privacy, monitoring):
+    from payrisk.plans import batch, events, gold, investigation, monitoring, privacy, star
+    for module in (batch, gold, star, privacy, monitoring, investigation, events):
         if hasattr(module, name):
             return getattr(module, name)
     return None
