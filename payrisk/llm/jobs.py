@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from payrisk.llm.bpe import encode_documents
 from payrisk.llm.exact_dedup import exact_duplicates
 from payrisk.llm.licenses import scan_licenses
-from payrisk.llm.merkle import merkle_manifest
 from payrisk.llm.mixing import mix_sources
 from payrisk.llm.passages import remove_repeated_passages
 from payrisk.llm.secrets import find_secrets
@@ -89,12 +88,3 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document to tokens and back, and return digests of both."""
     return encode_documents(read_table(spark, base_dir, "documents"), tokenizer_path(), digests=True)
-
-
-def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hash all documents into a tree, and show that proofs tell changed texts: a third of them are put in lower case."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    changed = F.when(third, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
-    return merkle_manifest(read_table(spark, base_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
-                           {"text": changed})
