@@ -16,6 +16,7 @@ from payrisk.llm.secrets import find_secrets
 from payrisk.llm.sharding import assign_shards
 from payrisk.llm.simhash import near_duplicates
 from payrisk.llm.toxicity import learn_toxicity, score_toxicity
+from payrisk.llm.vector_links import linked_vectors
 from payrisk.llm.vector_search import nearest_neighbours
 from payrisk.sources.feeds import read_table
 
@@ -88,3 +89,8 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document to tokens and back, and return digests of both."""
     return encode_documents(read_table(spark, base_dir, "documents"), tokenizer_path(), digests=True)
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Link all vectors with a cosine of 0.9 or more and group them through their links."""
+    return linked_vectors(read_table(spark, base_dir, "embeddings"))
