@@ -22,14 +22,24 @@ FAN_OUT = 8
 SHARED_BY = FAN_OUT ** 3
 
 
+def _sha256(text: Column) -> Column:
+    """The 32 bytes of a hash: half of its text, and most of what is moved here is hashes."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def _text(value: Column) -> Column:
+    """Bytes as lower-case hex text, the form in which hashes are hashed again."""
+    return F.lower(F.hex(value))
+
+
 def leaf_hash(*values: Column) -> Column:
     """SHA-256 of the values, each with its length in bytes before it, or ``-`` for a null."""
     texts = [v.cast("string") for v in values]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    return _sha256(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]))
 
 
 def _joined(hashes: Column) -> Column:
-    return F.array_join(hashes, "")
+    return F.array_join(F.transform(hashes, _text), "")
 
 
 def _others(hashes: Column, place: Column) -> tuple[Column, Column]:
@@ -40,7 +50,7 @@ def _others(hashes: Column, place: Column) -> tuple[Column, Column]:
 def _folded(hashes: Column, place: Column, value: Column) -> Column:
     """The hash of a run in which ``value`` stands at ``place``."""
     before, after = _others(hashes, place)
-    return F.sha2(F.concat(before, value, after), 256)
+    return _sha256(F.concat(before, _text(value), after))
 
 
 def _numbered(leaves: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def _parents(nodes: DataFrame, *more: str) -> DataFrame:
     gathered = nodes.groupBy("tree", F.floor(F.col("number") / FAN_OUT).alias("number")).agg(
         F.array_sort(F.collect_list(F.struct("number", "hash", *more))).alias("children"), F.max("size").alias("size"))
     only = F.col("children")[0]["hash"]
-    return (gathered.withColumn("hash", F.when(F.col("size") == 1, only).otherwise(F.sha2(_joined(F.col("children.hash")), 256)))
+    return (gathered.withColumn("hash", F.when(F.col("size") == 1, only).otherwise(_sha256(_joined(F.col("children.hash")))))
             .withColumn("size", F.ceil(F.col("size") / FAN_OUT)))
 
 
@@ -74,7 +84,7 @@ def _links(parents: DataFrame, level: int) -> DataFrame:
     """The children of ``parents`` as rows that know their siblings: ``tree``, ``level``, ``number``, ``before``, ``after``."""
     before, after = _others(F.col("children.hash"), F.col("place"))
     return parents.select("tree", "children", F.posexplode("children").alias("place", "child")).select(
-        "tree", F.lit(level).alias("level"), "child.number", before.alias("before"), after.alias("after"))
+        "tree", F.lit(level).alias("level"), "child.number", F.unhex(before).alias("before"), F.unhex(after).alias("after"))
 
 
 def _build(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
@@ -96,8 +106,8 @@ def _build(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
 
 def _spread(links: list[DataFrame], runs: DataFrame) -> DataFrame:
     """Store the links of all levels, each once for every ``SHARED_BY`` runs that climb through it (``share``)."""
-    nodes = runs.select("tree", F.lit(0).alias("level"), F.lit(0).cast("long").alias("number"), F.lit("").alias("before"),
-                        F.lit("").alias("after")).where("false")
+    nodes = runs.select("tree", F.lit(0).alias("level"), F.lit(0).cast("long").alias("number"), F.lit(b"").alias("before"),
+                        F.lit(b"").alias("after")).where("false")
     for level in links:
         nodes = nodes.unionByName(level)
     last = runs.groupBy("tree").agg(F.floor(F.max("number") / SHARED_BY).alias("last"))
@@ -111,9 +121,9 @@ def _spread(links: list[DataFrame], runs: DataFrame) -> DataFrame:
 #: Climbs from the runs of leaves to the root; it ends where a node has no link upwards.
 CLIMB = f"""
 WITH RECURSIVE climb(tree, run, level, folded, proof) AS (
-    SELECT tree, number, 1, folded, '' FROM {{runs}}
+    SELECT tree, number, 1, folded, X'' FROM {{runs}}
     UNION ALL
-    SELECT c.tree, c.run, c.level + 1, transform(c.folded, h -> sha2(concat(n.before, h, n.after), 256)),
+    SELECT c.tree, c.run, c.level + 1, transform(c.folded, h -> unhex(sha2(lower(hex(concat(n.before, h, n.after))), 256))),
            concat(c.proof, n.before, n.after)
     FROM climb c JOIN {{nodes}} n
       ON n.tree = c.tree AND n.level = c.level
@@ -168,7 +178,8 @@ def merkle_manifest(docs: DataFrame, fields: list[str], changed: dict[str, Colum
     before, after = _others(F.col("children.hash"), F.col("place"))
     return (runs.select("tree", "number", "children", F.posexplode("children").alias("place", "child"))
             .join(climbed, ["tree", "number"])
-            .select(F.col("child.id").alias(id_column), F.col("child.hash").alias("leaf"), "subroot", "root",
-                    F.sha2(F.concat(before, after, "proof"), 256).alias("proof_sha256"),
-                    F.col("folded")[F.col("place")].alias("folded_root"))
+            .select(F.col("child.id").alias(id_column), _text(F.col("child.hash")).alias("leaf"),
+                    _text(F.col("subroot")).alias("subroot"), _text(F.col("root")).alias("root"),
+                    F.sha2(F.concat(before, after, _text(F.col("proof"))), 256).alias("proof_sha256"),
+                    _text(F.col("folded")[F.col("place")]).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
