@@ -166,8 +166,9 @@ def merkle_manifest(docs: DataFrame, fields: list[str], changed: dict[str, Colum
         links.append(trees.select("tree", (F.col("height") + step).alias("level"), ancestor)
                      .join(level.select("number", "before", "after"), "number")
                      .select("tree", "level", F.lit(0).cast("long").alias("number"), "before", "after"))
-    tops = trees.select("tree", F.col("hash").alias("subroot"), (F.col("height") + len(upper)).alias("top")).join(
-        root.select(F.col("hash").alias("root")), how="left", on=F.lit(True))
+    top = root.first()
+    tops = trees.select("tree", F.col("hash").alias("subroot"), (F.col("height") + len(upper)).alias("top"),
+                        F.lit(bytes(top["hash"]) if top else None).cast("binary").alias("root"))
 
     child = F.col("children")
     lone = (F.size(child) == 1) & (F.col("hash") == child[0]["hash"])
