@@ -20,6 +20,7 @@ from payrisk.operators.silver import (
 )
 from payrisk.session import run_folder
 from payrisk.sources.feeds import KEYS, read_feed
+from payrisk.streaming.silver import OnBatch
 
 
 def refresh_silver_with_events(spark: SparkSession, base_dir: str, out_dir: str,
@@ -70,6 +71,17 @@ def log_daily_rule_counts(feeds: dict[str, DataFrame], events_path: str, pipelin
         append_events(rule_count_events(daily_rule_counts(firsts, source), source, pipeline_id, update_id), events_path)
 
 
+def log_batch_rule_counts(source: str, events_path: str, pipeline_id: str = "payrisk-live") -> OnBatch:
+    """For a silver stream: log how many of each batch's new keys pass each rule, by landing date.
+
+    The batch is part of the event's id, so a batch that is run again counts once.
+    """
+    def log(firsts: DataFrame, batch_id: int) -> None:
+        counts = daily_rule_counts(firsts, source)
+        append_events(rule_count_events(counts, source, pipeline_id, new_update_id(), str(batch_id)), events_path)
+    return log
+
+
 def rule_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passed and failed records per landing date and rule, read from the events that this job logs."""
     events_path = f"{run_folder(spark, 'rule_trend_daily')}/run_events"

@@ -1,149 +1,106 @@
 """Streaming silver: first arrival per key across all micro-batches, then validation.
 
-Spark's streaming ``dropDuplicates`` keeps an arbitrary row of a key within a
-micro-batch, and a streaming plan cannot sort.  First-arrival semantics are
-therefore kept with ``foreachBatch``: inside each micro-batch (a static
-DataFrame) the earliest row per key is found with a map-side-combined
-aggregate, keys already seen in earlier batches are removed with an anti-join
-against a key-state table, and the survivors are written.
-
-The key-state and silver tables are partitioned by ``batch_id``; a batch reads
-state strictly older than itself and writes only its own partition, once: a
-batch replayed after a failure finds its committed partitions and keeps them,
-so together with the checkpointed source offsets the results are exactly-once
-and downstream file streams never see rewritten files.
+The stream groups rows by key and keeps the smallest of (batch time, arrival
+order, fields) per key.  Spark holds that state in RocksDB and commits it with
+the batch, so a batch looks up only the keys it brings, and a batch that is run
+again after a failure finds the state from before it.  A key is new in a batch
+if its smallest batch time is the time of that batch; batch times come from the
+checkpoint and stay the same when a batch is run again.
+
+Tables are partitioned by ``batch_id`` and each partition is written once, so
+downstream file streams never see rewritten files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.operators.cleaning import finish_lineage, prepare_for_dedup
-from payrisk.operators.dedup import first_arrival
-from payrisk.operators.rules import RULES, passes_all
-from payrisk.operators.silver import rule_count_columns, silver_columns
-from payrisk.sources.feeds import ARRIVAL_ORDER, KEYS
-from payrisk.storage import partition_values, path_exists, write_batch_once
+from payrisk.operators.silver import accepted, deduplicated, silver_columns
+from payrisk.sources.feeds import ARRIVAL_ORDER, KEYS, feed_schema
+from payrisk.storage import path_exists, write_batch_once
 
 BATCH_COLUMN = "batch_id"
-# A micro-batch with at most this many distinct keys is broadcast to probe the key state.
-KEY_PROBE_BROADCAST_LIMIT = 1_000_000
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+#: Called with a batch's new first arrivals, valid or not, and its id.
+OnBatch = Callable[[DataFrame, int], None]
 
 
-class FirstArrivalSink:
-    """``foreachBatch`` sink that appends new, valid first arrivals of one feed to silver.
+def new_first_arrivals(stream: DataFrame, source_name: str, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Per micro-batch, the first row of every key that no earlier batch has brought.  Use update mode.
 
-    ``root`` holds ``first_arrivals`` (key state: every new key's first row, valid
-    or not), ``seen_keys`` (compacted key snapshots) and ``silver``.  ``order``
-    lists the columns that define arrival order.  ``on_rule_counts`` receives,
-    per batch, a one-row DataFrame of rule pass counts.
-
-    Every ``compact_every`` batches the keys of all earlier batches are folded
-    into one keys-only snapshot (``seen_keys/upto=<batch>``), so probing the
-    state reads one snapshot plus at most ``compact_every`` recent partitions,
-    however long the stream has run.  Keys enter the state once, so snapshots
-    are plain unions, written once each.
+    Within a batch the first row in ``order`` wins; NULL is one key.  Machines
+    that restart the stream must not have clocks behind the last batch.
     """
-
-    def __init__(self, source_name: str, root: str, order: Sequence[str] = ARRIVAL_ORDER,
-                 prepared_input: bool = False, clock: Column | None = None, on_rule_counts=None,
-                 compact_every: int = 64):
-        self.source_name = source_name
-        self.key = KEYS[source_name]
-        self.order = list(order)
-        self.state_path = f"{root}/first_arrivals"
-        self.snapshot_path = f"{root}/seen_keys"
-        self.compact_every = compact_every
-        self.silver_path = f"{root}/silver"
-        self.prepared_input = prepared_input
-        self.clock = clock
-        self.on_rule_counts = on_rule_counts
-
-    def _seen_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Keys of all batches before ``batch_id``: the latest snapshot below it plus newer partitions."""
-        if not path_exists(spark, self.state_path):
-            return None
-        snapshots = [v for v in partition_values(spark, self.snapshot_path, "upto")
-                     if v < batch_id and self._complete(spark, v)]
-        recent = spark.read.parquet(self.state_path).where(F.col(BATCH_COLUMN) < batch_id)
-        if not snapshots:
-            return recent.select(self.key)
-        upto = snapshots[-1]
-        base = spark.read.parquet(f"{self.snapshot_path}/upto={upto}").select(self.key)
-        return base.unionByName(recent.where(F.col(BATCH_COLUMN) > upto).select(self.key))
-
-    def _complete(self, spark: SparkSession, upto: int) -> bool:
-        """Whether a snapshot's write was committed; one that was cut short is passed over and written again."""
-        return path_exists(spark, f"{self.snapshot_path}/upto={upto}/_SUCCESS")
-
-    def _compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the keys of batches up to ``batch_id`` as one snapshot, once."""
-        target = f"{self.snapshot_path}/upto={batch_id}"
-        if (batch_id + 1) % self.compact_every or self._complete(spark, batch_id):
-            return
-        keys = self._seen_keys(spark, batch_id + 1)
-        if keys is not None:
-            keys.write.mode("overwrite").parquet(target)
-
-    def _new_firsts(self, firsts: DataFrame, seen: DataFrame | None) -> DataFrame:
-        if seen is None:
-            return firsts
-        key = self.key
-        batch_keys = firsts.select(key)
-        if batch_keys.count() <= KEY_PROBE_BROADCAST_LIMIT:
-            # Probe the (large) state with the (small, size-checked) batch keys: a scan, no shuffle of the state.
-            seen = seen.join(F.broadcast(batch_keys), seen[key].eqNullSafe(batch_keys[key]), "left_semi")
-        return firsts.join(seen, firsts[key].eqNullSafe(seen[key]), "left_anti")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        firsts = None
-        try:
-            if self.prepared_input:
-                firsts = first_arrival(batch, self.key, self.order)
-            else:
-                firsts = finish_lineage(first_arrival(prepare_for_dedup(batch, self.source_name), self.key, self.order),
-                                        self.source_name, self.clock)
-            firsts = firsts.persist()
-            new = self._new_firsts(firsts, self._seen_keys(spark, batch_id))
-            write_batch_once(new, self.state_path, batch_id, BATCH_COLUMN)
-            written = spark.read.parquet(self.state_path).where(F.col(BATCH_COLUMN) == batch_id)
-            valid = written.where(passes_all(RULES[self.source_name]))
-            write_batch_once(valid.select(*silver_columns(self.source_name)), self.silver_path, batch_id, BATCH_COLUMN)
-            if self.on_rule_counts is not None:
-                self.on_rule_counts(written.agg(*rule_count_columns(self.source_name)), batch_id)
-            self._compact(spark, batch_id)
-        finally:
-            if firsts is not None:
-                firsts.unpersist()
-            batch.unpersist()
+    key = KEYS[source_name]
+    rows = prepare_for_dedup(stream, source_name).withColumn("_batch_time", F.current_timestamp())
+    rest = [c for c in rows.columns if c not in (key, "_batch_time", *order)]
+    firsts = rows.groupBy(key).agg(F.min(F.struct("_batch_time", *order, *rest)).alias("_first"),
+                                   F.max("_batch_time").alias("_latest"))
+    new = firsts.where(F.col("_first._batch_time") == F.col("_latest"))
+    return finish_lineage(new.select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *rest)]), source_name)
+
+
+class SilverSink:
+    """``foreachBatch`` sink that appends new first arrivals, and the valid ones among them, under ``root``."""
+
+    def __init__(self, source_name: str, root: str, on_batch: OnBatch | None = None):
+        self.source_name, self.root, self.on_batch = source_name, root, on_batch
+
+    def __call__(self, new: DataFrame, batch_id: int) -> None:
+        spark, table = new.sparkSession, f"{self.root}/first_arrivals"
+        if not write_batch_once(new, table, batch_id, BATCH_COLUMN):
+            # The rows are there from a run that failed later; Spark's state must still take them in.
+            new.write.format("noop").mode("overwrite").save()
+        part = f"{table}/{BATCH_COLUMN}={batch_id}"
+        # A batch without new keys leaves no partition.
+        firsts = spark.read.schema(new.schema).parquet(part) if path_exists(spark, part) else spark.createDataFrame([], new.schema)
+        valid = accepted(firsts, self.source_name).select(*silver_columns(self.source_name))
+        write_batch_once(valid, f"{self.root}/silver", batch_id, BATCH_COLUMN)
+        if self.on_batch is not None:
+            self.on_batch(firsts, batch_id)
 
 
 def start_silver_stream(stream: DataFrame, source_name: str, root: str, checkpoint: str,
-                        order: Sequence[str] = ARRIVAL_ORDER, prepared_input: bool = False,
-                        available_now: bool = True, on_rule_counts=None, query_name: str | None = None) -> StreamingQuery:
+                        order: Sequence[str] = ARRIVAL_ORDER, available_now: bool = True, on_batch: OnBatch | None = None,
+                        query_name: str | None = None) -> StreamingQuery:
     """Start the first-arrival silver stream of one feed; with ``available_now`` it stops when caught up."""
-    sink = FirstArrivalSink(source_name, root, order, prepared_input, on_rule_counts=on_rule_counts)
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    stream.sparkSession.conf.set(*STATE_STORE)
+    writer = (new_first_arrivals(stream, source_name, order).writeStream.outputMode("update")
+              .foreachBatch(SilverSink(source_name, root, on_batch)).option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` with its batches, or no rows while nothing has been written."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.IntegerType())])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _first_arrival_schema(spark: SparkSession, source_name: str) -> T.StructType:
+    return deduplicated(spark.createDataFrame([], feed_schema(source_name)), source_name).schema
+
+
+def read_silver_batches(spark: SparkSession, root: str, source_name: str) -> DataFrame:
+    """The silver rows a stream has appended so far, with the batch that brought them."""
+    schema = _first_arrival_schema(spark, source_name)
+    return _read(spark, f"{root}/silver", T.StructType([schema[c] for c in silver_columns(source_name)]))
+
+
 def read_silver(spark: SparkSession, root: str, source_name: str) -> DataFrame:
-    """The silver rows a stream has appended so far; none while no row has been accepted."""
-    if not partition_values(spark, f"{root}/silver", BATCH_COLUMN):
-        # Every silver row is a first arrival, with the same columns.
-        return read_first_arrivals(spark, root).where("false").select(*silver_columns(source_name))
-    return spark.read.parquet(f"{root}/silver").select(*silver_columns(source_name))
+    """The silver rows a stream has appended so far."""
+    return read_silver_batches(spark, root, source_name).drop(BATCH_COLUMN)
 
 
-def read_first_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Key state: the first row of every key seen so far, valid or not."""
-    return spark.read.parquet(f"{root}/first_arrivals")
+def read_first_arrivals(spark: SparkSession, root: str, source_name: str) -> DataFrame:
+    """The first row of every key so far, valid or not, with its landing position."""
+    return _read(spark, f"{root}/first_arrivals", _first_arrival_schema(spark, source_name))

@@ -1,14 +1,21 @@
-"""The first-arrival sink gives batch results whatever the micro-batch split, and replays are idempotent."""
+"""The silver stream gives batch results whatever the micro-batches, restarts and replays, and may start with nothing."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from payrisk.config import TRANSACTIONS
-from payrisk.operators import silver
-from payrisk.streaming.silver import FirstArrivalSink, read_silver
+from payrisk.config import MERCHANTS, TRANSACTIONS
+from payrisk.operators import marts, silver
+from payrisk.operators.integrity import split_outcomes
+from payrisk.operators.monitoring import rule_trend
+from payrisk.plans.events import log_batch_rule_counts, log_daily_rule_counts
+from payrisk.plans.incremental import refresh_daily_reversal_rate
+from payrisk.sources.feeds import feed_schema
+from payrisk.streaming.silver import read_first_arrivals, read_silver, start_silver_stream
 from tests.conftest import feed
-from tests.test_rules import TXN_OK
+from tests.test_rules import MER_OK, TXN_OK
 
 T = dt.datetime(2026, 6, 1)
 
@@ -24,66 +31,86 @@ def _rows():
     return rows
 
 
+def run_stream(spark, scratch, rows, on_batch=None):
+    """Let ``rows`` land as one more file, and run the stream until it has caught up."""
+    rows.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema(feed_schema(TRANSACTIONS)).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing")
+    start_silver_stream(stream, TRANSACTIONS, f"{scratch}/out", f"{scratch}/checkpoint", on_batch=on_batch).awaitTermination()
+
+
+def same(a, b):
+    a, b = (df.drop("_ingestion_timestamp", "gold_processing_timestamp") for df in (a, b))
+    return a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+
+
 def test_any_batch_split_equals_batch_silver(spark, scratch):
     df = feed(spark, TRANSACTIONS, _rows())
-    expected = silver.silver_transactions(df).drop("_ingestion_timestamp")
-    sink = FirstArrivalSink(TRANSACTIONS, f"{scratch}/out")
-    for batch_id, (lo, hi) in enumerate([(0, 4), (4, 5), (5, 11)]):
-        part = df.where((F.hour("landed_at") >= lo) & (F.hour("landed_at") < hi))
-        sink(part, batch_id)
-        if batch_id == 1:
-            sink(part, batch_id)  # a replayed batch rewrites its own partition only
-    got = read_silver(spark, f"{scratch}/out", TRANSACTIONS).drop("_ingestion_timestamp")
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    log = f"{scratch}/events"
+    for lo, hi in [(0, 4), (4, 5), (5, 11)]:
+        run_stream(spark, scratch, df.where((F.hour("landed_at") >= lo) & (F.hour("landed_at") < hi)),
+                   log_batch_rule_counts(TRANSACTIONS, log))
+    assert same(read_silver(spark, f"{scratch}/out", TRANSACTIONS), silver.silver_transactions(df))
+    log_daily_rule_counts({TRANSACTIONS: df}, f"{scratch}/daily")
+    assert same(rule_trend(spark.read.parquet(log)), rule_trend(spark.read.parquet(f"{scratch}/daily")))
 
 
-def test_split_outcomes_with_copies(spark, scratch):
-    from payrisk.operators.integrity import split_outcomes
-    from payrisk.streaming.silver import read_first_arrivals
+@pytest.mark.parametrize("fails_after", ["the batch has been written", "its rule counts have been logged"])
+def test_a_batch_that_failed_late_is_run_again_without_repeats(spark, scratch, fails_after):
+    df = feed(spark, TRANSACTIONS, _rows())
+    log = log_batch_rule_counts(TRANSACTIONS, f"{scratch}/events")
+
+    def fail(firsts, batch_id):
+        if "logged" in fails_after:
+            log(firsts, batch_id)
+        raise RuntimeError("made up for the test")
+
+    run_stream(spark, scratch, df.where(F.hour("landed_at") < 4), log)
+    with pytest.raises(Exception, match="made up for the test"):
+        run_stream(spark, scratch, df.where(F.hour("landed_at") == 4), fail)
+    run_stream(spark, scratch, df.where(F.hour("landed_at") > 4), log)
+    assert same(read_silver(spark, f"{scratch}/out", TRANSACTIONS), silver.silver_transactions(df))
+    log_daily_rule_counts({TRANSACTIONS: df}, f"{scratch}/daily")
+    assert same(rule_trend(spark.read.parquet(f"{scratch}/events")), rule_trend(spark.read.parquet(f"{scratch}/daily")))
+
 
+def test_split_outcomes_with_copies(spark, scratch):
     base = {**TXN_OK, "landed_at": T}
     rows = [dict(base, file_row=1) for _ in range(5)]                                # five copies of one record
     rows += [dict(base, file_row=2, amount="7.00", landed_at=T + dt.timedelta(hours=1))]   # a later repeat
     rows += [dict(base, file_row=3, transaction_id="TXN-20260601-00009", amount="abc")]    # rejected
     df = feed(spark, TRANSACTIONS, rows)
-    FirstArrivalSink(TRANSACTIONS, f"{scratch}/out")(df, 0)
-    out = split_outcomes(df, read_first_arrivals(spark, f"{scratch}/out"), TRANSACTIONS)
+    run_stream(spark, scratch, df)
+    out = split_outcomes(df, read_first_arrivals(spark, f"{scratch}/out", TRANSACTIONS), TRANSACTIONS)
     got = sorted((r.file_row, r.outcome) for r in out.collect())
     assert got == [(1, "accepted")] + [(1, "dropped_repeat")] * 4 + [(2, "dropped_repeat"), (3, "rejected")]
 
 
-def test_compacted_key_state_gives_the_same_silver(spark, scratch):
-    df = feed(spark, TRANSACTIONS, _rows())
-    expected = silver.silver_transactions(df).drop("_ingestion_timestamp")
-    sink = FirstArrivalSink(TRANSACTIONS, f"{scratch}/out", compact_every=2)
-    for batch_id in range(11):
-        part = df.where(F.hour("landed_at") == batch_id)
-        sink(part, batch_id)
-        sink(part, batch_id)  # replay after a possible failure
-    import os
-    assert sorted(os.listdir(f"{scratch}/out/seen_keys")) == [f"upto={i}" for i in (1, 3, 5, 7, 9)]
-    got = read_silver(spark, f"{scratch}/out", TRANSACTIONS).drop("_ingestion_timestamp")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-
-
 def test_silver_is_empty_while_no_row_is_valid(spark, scratch):
-    sink = FirstArrivalSink(TRANSACTIONS, f"{scratch}/out")
-    sink(feed(spark, TRANSACTIONS, [{**TXN_OK, "amount": "abc"}]), 0)
     assert read_silver(spark, f"{scratch}/out", TRANSACTIONS).count() == 0
-    sink(feed(spark, TRANSACTIONS, [{**TXN_OK, "transaction_id": "TXN-20260601-00077"}]), 1)
+    run_stream(spark, scratch, feed(spark, TRANSACTIONS, []))
+    run_stream(spark, scratch, feed(spark, TRANSACTIONS, [{**TXN_OK, "amount": "abc"}]))
+    assert read_silver(spark, f"{scratch}/out", TRANSACTIONS).count() == 0
+    run_stream(spark, scratch, feed(spark, TRANSACTIONS, [{**TXN_OK, "transaction_id": "TXN-20260601-00077"}]))
     assert read_silver(spark, f"{scratch}/out", TRANSACTIONS).count() == 1
 
 
-def test_a_snapshot_cut_short_is_passed_over(spark, scratch):
-    import os
+def test_merchants_that_arrive_after_their_transactions(spark, scratch):
+    txn, none = feed(spark, TRANSACTIONS, [TXN_OK]), feed(spark, MERCHANTS, [])
+    mer = feed(spark, MERCHANTS, [{**MER_OK, "merchant_id": TXN_OK["merchant_id"]}])
+    late = refresh_daily_reversal_rate(spark, [txn, txn.limit(0)], [none, mer], scratch)
+    assert same(late, marts.daily_reversal_rate(silver.silver_transactions(txn), silver.silver_merchants(mer)))
+    assert [r.country for r in late.collect()] == [MER_OK["country"]]
 
-    df = feed(spark, TRANSACTIONS, _rows())
-    expected = silver.silver_transactions(df).drop("_ingestion_timestamp")
-    sink = FirstArrivalSink(TRANSACTIONS, f"{scratch}/out", compact_every=4)
-    os.makedirs(f"{scratch}/out/seen_keys/upto=3/_temporary")  # as a writer leaves it that was killed
-    for batch_id in range(11):
-        sink(df.where(F.hour("landed_at") == batch_id), batch_id)
-    got = read_silver(spark, f"{scratch}/out", TRANSACTIONS).drop("_ingestion_timestamp")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert os.path.exists(f"{scratch}/out/seen_keys/upto=3/_SUCCESS")
+
+def test_ingest_may_begin_with_a_file_without_data_rows(spark, scratch):
+    from payrisk.sources.feeds import TRANSACTION_FIELDS
+    from payrisk.streaming.ingest import BronzeFileSink, ledger_totals, read_bronze, start_file_ingest
+
+    os.makedirs(f"{scratch}/files")
+    sink = BronzeFileSink(TRANSACTIONS, "csv", f"{scratch}/bronze", f"{scratch}/ledger")
+    for name, lines in (("a", []), ("b", ["TXN-1,U,M"])):
+        with open(f"{scratch}/files/{name}.csv", "w") as f:
+            f.write("\n".join([",".join(TRANSACTION_FIELDS), *lines]))
+        start_file_ingest(spark, f"{scratch}/files", sink, f"{scratch}/checkpoint").awaitTermination()
+        assert read_bronze(spark, f"{scratch}/bronze", TRANSACTIONS).count() == len(lines)
+    assert tuple(ledger_totals(spark, f"{scratch}/ledger").first()) == (2, 1)
