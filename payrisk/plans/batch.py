@@ -9,6 +9,7 @@ from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
 from payrisk.operators import cleaning, integrity, quarantine, silver
 from payrisk.operators.cleaning import stamp_lineage
 from payrisk.operators.dedup import first_arrival
+from payrisk.operators.revalidation import Rules, accept_more, released
 from payrisk.sources import landed, manifest
 from payrisk.sources.feeds import FIELDS, LINEAGE_COLUMNS, read_feed, read_table
 from payrisk.storage import publishes
@@ -145,6 +146,18 @@ def rejection_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return df
 
 
+#: Values that may be accepted next: a channel, a currency and a country.
+MORE_VALUES = {TRANSACTIONS: {"channel": ("kiosk",), "currency": ("EUR",)}, MERCHANTS: {"country": ("BR",)},
+               USERS: {"country": ("BR",)}}
+
+
+def quarantine_reprocess(spark: SparkSession, base_dir: str, rules: Rules | None = None) -> DataFrame:
+    """Quarantined records that would pass under other rules (default: the present ones with more accepted values)."""
+    tables = {TRANSACTIONS: silver_transactions, MERCHANTS: silver_merchants, USERS: silver_users}
+    return released(quarantine_all(spark, base_dir), {s: job(spark, base_dir) for s, job in tables.items()},
+                    rules or accept_more(MORE_VALUES))
+
+
 def earliest_file(feed: DataFrame) -> DataFrame:
     """The one source_file that landed first (ties by smallest name), as a one-row DataFrame."""
     return feed.agg(F.min(F.struct("landed_at", "source_file")).alias("_f")).select(

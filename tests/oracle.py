@@ -11,12 +11,13 @@ from collections import Counter
 
 import duckdb
 
-# Columns that hold the processing clock; they differ between any two runs.
+# Columns that hold the processing clock, by themselves or inside a payload; they differ between any two runs.
 OPEN_COLUMNS = {
     "_ingestion_timestamp", "gold_processing_timestamp", "mv_created_at", "processing_timestamp", "refresh_timestamp",
+    "raw_record",
 }
 TABLES = ("txn_feed", "merchant_feed", "user_feed", "landed_lines", "run_events", "feed_manifests", "viewer_roles")
-JSON_COLUMNS = {"expectations", "raw_record"}
+JSON_COLUMNS = {"expectations"}
 
 
 def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
