@@ -10,7 +10,7 @@ the dimension is broadcast is left to adaptive execution, which measures it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk import config as cfg
@@ -72,17 +72,41 @@ KPI_COUNTS = ["transaction_count", "payment_count", "reversal_count", "withdrawa
 
 
 def merchant_day_partials(silver_txn: DataFrame) -> DataFrame:
-    """Per (day, merchant, channel, currency): all counts and the amount sum.  Shared by G1 and G2."""
+    """Per (day, merchant, channel, currency): all counts and the amount sum.  Shared by the KPI and reversal-rate marts."""
     return _partial(silver_txn, ["transaction_date", "merchant_id", "channel", "currency"])
 
 
+def _risk_score_units(scored: DataFrame) -> Column:
+    """The merchant risk score in ten-thousandths, from the results of :func:`_amounts_and_rates`."""
+    return weighted_units((5, scored["_rr"]), (3, scored["_jr"]), (2, _amount_factor_units(scored["avg_amount"])))
+
+
+def risk_band_backtest(silver_txn: DataFrame) -> DataFrame:
+    """How merchants of each risk band fared in the month after: reversals and rejections, by month and band.
+
+    A merchant's months are added up before they are put in order, so each one
+    finds its next month beside it.
+    """
+    months = _amounts_and_rates(_partial(silver_txn.withColumn("month", F.trunc("transaction_date", "MM")), ["month", "merchant_id"]))
+    counts = ("transaction_count", "reversal_count", "rejected_count")
+    by_month = Window.partitionBy("merchant_id").orderBy("month")
+    follows = F.lead("month").over(by_month) == F.add_months("month", 1)
+    banded = months.select("month", band(units_to_double(_risk_score_units(months))).alias("risk_level"),
+                           *[F.when(follows, F.lead(c).over(by_month)).alias(f"next_{c}") for c in counts])
+    sums = banded.groupBy("month", "risk_level").agg(
+        F.count(F.lit(1)).alias("merchants"), F.count("next_transaction_count").alias("active_next"),
+        *[F.coalesce(F.sum(f"next_{c}"), F.lit(0)).alias(f"next_{c}") for c in counts])
+    rate = lambda c: units_to_double(ratio_4dp(F.col(c), F.col("next_transaction_count")))
+    return sums.withColumns({"next_reversal_rate": rate("next_reversal_count"), "next_rejected_rate": rate("next_rejected_count")})
+
+
 def merchant_risk_kpis(silver_txn: DataFrame, silver_merchants: DataFrame,
                        clock: Column | None = None) -> DataFrame:
     """Daily risk KPIs per merchant, channel and currency, with a weighted score and band."""
     joined = merchant_day_partials(silver_txn).join(_merchant_dim(silver_merchants), "merchant_id", "left")
     scored = _amounts_and_rates(joined)
     factor = _amount_factor_units(F.col("avg_amount"))
-    score = weighted_units((5, F.col("_rr")), (3, F.col("_jr")), (2, factor))
+    score = _risk_score_units(scored)
     return scored.select(
         "transaction_date", "merchant_id", *MERCHANT_ATTRIBUTES, "channel", "currency", *KPI_COUNTS,
         "total_amount", "avg_amount", "reversal_rate", "rejected_rate",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
-from payrisk.operators import balances, history, linkage, silver
+from payrisk.operators import balances, history, linkage, marts, restatement, silver
 from payrisk.operators.cleaning import clean_view
 from payrisk.operators.rules import RULES, passes_all
 from payrisk.sources.feeds import read_feed
@@ -35,3 +35,13 @@ def payment_balances(spark: SparkSession, base_dir: str) -> DataFrame:
 def merchant_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant versions with their periods of validity and the payments made under each."""
     return history.merchant_history(_valid_records(spark, base_dir, MERCHANTS), _silver_transactions(spark, base_dir))
+
+
+def restate_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals that would change if each transaction's latest valid record counted."""
+    return restatement.restate_corrections(_silver_transactions(spark, base_dir), _valid_records(spark, base_dir, TRANSACTIONS))
+
+
+def risk_band_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reversal and rejection rates of merchants in the month after, by risk band."""
+    return marts.risk_band_backtest(_silver_transactions(spark, base_dir))
