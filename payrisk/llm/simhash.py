@@ -56,6 +56,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", t
     return rows.mapInArrow(run, "id long, text_key long, fingerprint long")
 
 
+#: What a row does in a part of a tile: its own fingerprints are held, and ask for links in one part; visitors only ask.
+HELD, ASKING, VISITOR = range(3)
+
+
 def _steps(segments: int, radius: int) -> np.ndarray:
     """All changes of the segments' counts that add up to ``radius`` at most, one of each opposite pair."""
     steps = [s for s in product(range(-radius, radius + 1), repeat=segments) if sum(map(abs, s)) <= radius]
@@ -105,7 +109,7 @@ def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare(radius: int, block: int = 1024):
-    """Find links in rows ordered by tile, own fingerprints first; only a tile's own fingerprints are held."""
+    """Find links in rows ordered by tile and role; only a tile's own fingerprints are held."""
     def pairs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i in range(0, len(left), block):
             for j in range(0, len(right), block):
@@ -116,7 +120,7 @@ def _compare(radius: int, block: int = 1024):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, own = None, np.zeros(0, np.uint64)
         for batch in batches:
-            tiles, visitor, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("tile", "visitor", "fingerprint"))
+            tiles, roles, marks = (batch.column(c).to_numpy() for c in ("tile", "role", "fingerprint"))
             marks = marks.view(np.uint64)  # of a negative number, bit counts take the absolute value
             found = []
             cuts = np.flatnonzero(np.diff(tiles)) + 1
@@ -125,12 +129,10 @@ def _compare(radius: int, block: int = 1024):
                     continue
                 if tiles[a] != tile:
                     tile, own = tiles[a], np.zeros(0, np.uint64)
-                guests = a + int(np.searchsorted(visitor[a:b], True))
-                new = marks[a:guests]
-                own = np.concatenate([own, new]) if len(own) else new
-                found += pairs(new, own)
-                if guests < b and len(own):
-                    found += pairs(marks[guests:b], own)
+                asking, guests = a + np.searchsorted(roles[a:b], [ASKING, VISITOR])
+                own = np.concatenate([own, marks[a:guests]]) if len(own) else marks[a:guests]
+                if asking < b and len(own):
+                    found += pairs(marks[asking:b], own)
             if found:
                 left, right = (np.concatenate(x).view(np.int64) for x in zip(*found))
                 left, right = _stars(left, right)
@@ -138,8 +140,24 @@ def _compare(radius: int, block: int = 1024):
     return run
 
 
+def _divided(arrivals: DataFrame, rows_per_part: int) -> DataFrame:
+    """Cut tiles with many rows into parts: each holds all of the tile's own fingerprints, but asks for a share of the rows.
+
+    Returns ``tile`` (one number per part), ``role`` and ``fingerprint``.
+    """
+    # One row per tile that is cut, of at most 17 ** 4 tiles with four segments.
+    large = arrivals.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    mine = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
+    place = lambda part, role: F.struct(part.alias("part"), role.cast("int").alias("role"))
+    held = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: place(p, F.when(p == mine, ASKING).otherwise(HELD)))
+    places = F.when(F.col("visitor"), F.array(place(mine, F.lit(VISITOR)))).otherwise(held)
+    return (arrivals.join(F.broadcast(large), "tile", "left").select("tile", "fingerprint", F.explode(places).alias("at"))
+            .select((F.col("tile") * (1 << 20) + F.col("at.part")).alias("tile"), "at.role", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, segments: int = 4, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", rows_per_part: int = 1_000_000) -> DataFrame:
     """Group texts whose fingerprints differ in ``radius`` bits or fewer, directly or through others.
 
     Returns per row the id, ``text_key``, ``fingerprint`` (16 hexadecimal
@@ -149,12 +167,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, segments
     Texts without words have fingerprint zero and are linked like any others.  A
     null text counts as empty.  Null ids are passed over when a group's smallest
     id is chosen.  More ``segments`` (a power of two) make smaller tiles at the
-    cost of more visitors: 4 suit up to about a billion distinct fingerprints.
+    cost of more visitors: 4 suit up to about a billion distinct fingerprints.  A
+    tile with more than ``rows_per_part`` rows is compared by several tasks.
     """
     rows = written(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
     marks = written(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
-    tiles = (marks.select("fingerprint").mapInArrow(_to_tiles(segments, radius), "tile long, visitor boolean, fingerprint long")
-             .repartition("tile").sortWithinPartitions("tile", "visitor"))
+    arrivals = marks.select("fingerprint").mapInArrow(_to_tiles(segments, radius), "tile long, visitor boolean, fingerprint long")
+    tiles = _divided(arrivals, rows_per_part).repartition("tile").sortWithinPartitions("tile", "role")
     roots = components(tiles.mapInArrow(_compare(radius), "a long, b long"))
     rooted = marks.join(roots, marks.fingerprint == roots.node, "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))

@@ -85,15 +85,16 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates(docs, rows):
+@pytest.mark.parametrize("radius, segments, rows_per_part", [(2, 4, 1_000_000), (2, 4, 10), (6, 2, 1_000_000), (6, 2, 50)])
+def test_near_duplicates(docs, rows, radius, segments, rows_per_part):
     marks = {i: plain_fingerprint(t) for i, t, *_ in rows}
     group = {i: i for i in marks}
     find = lambda i: i if group[i] == i else find(group[i])
     for i in marks:
         for j in marks:
-            if j < i and (marks[i] ^ marks[j]).bit_count() <= 6 and (a := find(i)) != (b := find(j)):
+            if j < i and (marks[i] ^ marks[j]).bit_count() <= radius and (a := find(i)) != (b := find(j)):
                 group[max(a, b)] = min(a, b)
-    got = {r.doc_id: r for r in near_duplicates(docs, radius=6, segments=2).collect()}
+    got = {r.doc_id: r for r in near_duplicates(docs, 3, radius, segments, rows_per_part=rows_per_part).collect()}
     assert {i: (r.fingerprint, r.component_id) for i, r in got.items()} == {
         i: (f"{marks[i]:016x}", find(i)) for i in marks}
     assert near_duplicates(docs.limit(0)).count() == 0
