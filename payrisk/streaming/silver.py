@@ -26,8 +26,12 @@ from payrisk.sources.feeds import ARRIVAL_ORDER, KEYS, feed_schema
 from payrisk.storage import path_exists, write_batch_once
 
 BATCH_COLUMN = "batch_id"
-STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
-               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit what a batch has changed, not a copy of the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 #: Called with a batch's new first arrivals, valid or not, and its id.
 OnBatch = Callable[[DataFrame, int], None]
 
@@ -71,7 +75,8 @@ def start_silver_stream(stream: DataFrame, source_name: str, root: str, checkpoi
                         order: Sequence[str] = ARRIVAL_ORDER, available_now: bool = True, on_batch: OnBatch | None = None,
                         query_name: str | None = None) -> StreamingQuery:
     """Start the first-arrival silver stream of one feed; with ``available_now`` it stops when caught up."""
-    stream.sparkSession.conf.set(*STATE_STORE)
+    for key, value in STATE_STORE.items():
+        stream.sparkSession.conf.set(key, value)
     writer = (new_first_arrivals(stream, source_name, order).writeStream.outputMode("update")
               .foreachBatch(SilverSink(source_name, root, on_batch)).option("checkpointLocation", checkpoint))
     if query_name:
