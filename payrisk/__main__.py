@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from payrisk.plans import batch, events, gold, incremental, monitoring, privacy, star
+from payrisk.plans import batch, events, gold, incremental, investigation, monitoring, platform, privacy, star
 
-MODULES = (batch, gold, star, privacy, monitoring, incremental, events)
+MODULES = (batch, gold, star, privacy, monitoring, incremental, events, investigation, platform)
 
 
 def jobs() -> dict:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.config import MERCHANTS, TRANSACTIONS, USERS
-from payrisk.operators import balances, history, linkage, marts, restatement, silver
+from payrisk.operators import balances, charges, exposure, history, linkage, marts, restatement, silver, surges
+from payrisk.operators import reversal_model as model
 from payrisk.operators.cleaning import clean_view
 from payrisk.operators.rules import RULES, passes_all
 from payrisk.sources.feeds import read_feed
@@ -45,3 +46,23 @@ def restate_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 def risk_band_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reversal and rejection rates of merchants in the month after, by risk band."""
     return marts.risk_band_backtest(_silver_transactions(spark, base_dir))
+
+
+def double_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments probably charged twice under different ids, and what is still to be paid back."""
+    return charges.double_charges(_silver_transactions(spark, base_dir))
+
+
+def compromise_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants after whose first purchase users meet more rejected payments elsewhere than before."""
+    return exposure.compromise_points(_silver_transactions(spark, base_dir))
+
+
+def merchant_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants' active days with the chance of so many reversals and rejections, given their recent history."""
+    return surges.merchant_surges(_silver_transactions(spark, base_dir))
+
+
+def reversal_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments since a cut-off date with the probability that they are reversed, learned from those before."""
+    return model.reversal_model(_silver_transactions(spark, base_dir))
