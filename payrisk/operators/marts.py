@@ -46,7 +46,7 @@ def _rollup_sums(df: DataFrame, keys: list[str], count_cols: list[str], extra: l
                                  F.sum("_sum_amount").alias("_sum_amount"), *(extra or []))
 
 
-def _amounts_and_rates(df: DataFrame) -> DataFrame:
+def amounts_and_rates(df: DataFrame) -> DataFrame:
     """total_amount, avg_amount (half up, 2 places) and the two rates in ten-thousandths."""
     n = F.col("transaction_count")
     return df.withColumns({
@@ -77,7 +77,7 @@ def merchant_day_partials(silver_txn: DataFrame) -> DataFrame:
 
 
 def _risk_score_units(scored: DataFrame) -> Column:
-    """The merchant risk score in ten-thousandths, from the results of :func:`_amounts_and_rates`."""
+    """The merchant risk score in ten-thousandths, from the results of :func:`amounts_and_rates`."""
     return weighted_units((5, scored["_rr"]), (3, scored["_jr"]), (2, _amount_factor_units(scored["avg_amount"])))
 
 
@@ -87,7 +87,7 @@ def risk_band_backtest(silver_txn: DataFrame) -> DataFrame:
     A merchant's months are added up before they are put in order, so each one
     finds its next month beside it.
     """
-    months = _amounts_and_rates(_partial(silver_txn.withColumn("month", F.trunc("transaction_date", "MM")), ["month", "merchant_id"]))
+    months = amounts_and_rates(_partial(silver_txn.withColumn("month", F.trunc("transaction_date", "MM")), ["month", "merchant_id"]))
     counts = ("transaction_count", "reversal_count", "rejected_count")
     by_month = Window.partitionBy("merchant_id").orderBy("month")
     follows = F.lead("month").over(by_month) == F.add_months("month", 1)
@@ -104,7 +104,7 @@ def merchant_risk_kpis(silver_txn: DataFrame, silver_merchants: DataFrame,
                        clock: Column | None = None) -> DataFrame:
     """Daily risk KPIs per merchant, channel and currency, with a weighted score and band."""
     joined = merchant_day_partials(silver_txn).join(_merchant_dim(silver_merchants), "merchant_id", "left")
-    scored = _amounts_and_rates(joined)
+    scored = amounts_and_rates(joined)
     factor = _amount_factor_units(F.col("avg_amount"))
     score = _risk_score_units(scored)
     return scored.select(
@@ -124,7 +124,7 @@ def daily_reversal_rate(silver_txn: DataFrame, silver_merchants: DataFrame,
     joined = partial.join(_merchant_dim(silver_merchants), "merchant_id", "left")
     keys = ["transaction_date", "country", "category", "channel", "currency"]
     rolled = _rollup_sums(joined, keys, ["transaction_count", "reversal_count", "rejected_count"])
-    return _amounts_and_rates(rolled).select(
+    return amounts_and_rates(rolled).select(
         *keys, "transaction_count", "reversal_count", "rejected_count", "total_amount", "avg_amount",
         "reversal_rate", "rejected_rate",
         (clock if clock is not None else F.current_timestamp()).alias("gold_processing_timestamp"),
@@ -155,7 +155,7 @@ def user_channel_summary(silver_txn: DataFrame, silver_users: DataFrame,
                        extra=[F.min("transaction_date").alias("first_transaction_date"),
                               F.max("transaction_date").alias("last_transaction_date")])
     joined = partial.join(silver_users.select("user_id", *USER_ATTRIBUTES), "user_id", "left")
-    scored = _amounts_and_rates(joined)
+    scored = amounts_and_rates(joined)
     score = weighted_units((6, F.col("_rr")), (4, F.col("_jr")))
     return scored.select(
         "user_id", *USER_ATTRIBUTES, "channel", "transaction_count", "payment_count", "reversal_count",
