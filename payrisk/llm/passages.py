@@ -9,7 +9,9 @@ match join up to the longest repeated passages.
 
 Documents are dealt into bins of a few thousand rows.  Bins exchange packed
 arrays of hashes, never texts or pairs of documents, so a passage that stands in
-a third of the corpus costs one entry per bin.
+a third of the corpus costs one entry per bin.  Windows of different bins are the
+same if 96 bits of two independent hashes agree: among a million million windows,
+one false match is expected in about a hundred thousand runs.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from payrisk.llm.words import NOT_SPACE, word_spans
 #: Odd numbers, so that multiplying by them can be undone in 64-bit arithmetic.
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
+CHECK_BASE = 0xA0761D6478BD642F
 #: Bytes hashed at once.
 PORTION = 1 << 20
 
@@ -71,6 +74,13 @@ def word_hashes(text: bytes) -> np.ndarray:
     return out
 
 
+def _run_hashes(words: np.ndarray, starts: np.ndarray, size: int, base: int) -> np.ndarray:
+    """A hash of the ``size`` word hashes from each start on."""
+    n = len(words)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(base, n), dtype=np.uint64)])
+    return _mixed((sums[starts + size] - sums[starts]) * _powers(_inverse(base), n)[starts])
+
+
 @dataclass
 class Bin:
     """The documents of one bin in order of their ids, as one row of word hashes."""
@@ -93,8 +103,11 @@ class Bin:
         n = len(self.words)
         room = np.repeat(self.first[1:], np.diff(self.first)) - np.arange(n)
         starts = np.flatnonzero(room >= size)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words * _powers(WORD_BASE, n), dtype=np.uint64)])
-        return starts, _mixed((sums[starts + size] - sums[starts]) * _powers(_inverse(WORD_BASE), n)[starts])
+        return starts, _run_hashes(self.words, starts, size, WORD_BASE)
+
+    def checks(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Another 32 bits to tell apart different stretches whose hashes agree by chance."""
+        return (_run_hashes(_mixed(self.words), starts, size, CHECK_BASE) >> np.uint64(32)).astype(np.uint32)
 
     def document(self, words: np.ndarray) -> np.ndarray:
         """The index of the document that each word belongs to."""
@@ -122,7 +135,7 @@ def _rows(schema: str, rows: list[tuple]) -> pa.Table:
 
 PROBES = "part int, bin int, once binary, again binary, blocks binary"
 ANCHORS = "bin int, part int, hashes binary"
-WINDOWS = "part int, bin int, hashes binary, least binary, again binary"
+WINDOWS = "part int, bin int, hashes binary, checks binary, least binary, again binary"
 REPEATS = "bin int, hashes binary, least binary"
 
 
@@ -187,10 +200,11 @@ def _windows(window: int, block: int, parts: int):
         docs = Bin.of(table)
         starts, hashes = _candidates(docs, anchors, window, block, parts)
         values, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+        checks = docs.checks(starts[at], window)
         least = docs.ids[docs.document(starts[at])]  # documents are in order, so the first place has the smallest id
         number, (first, last) = table.column("bin")[0].as_py(), _by_part(values, parts)
         filled = np.flatnonzero(last > first)
-        return _rows(WINDOWS, [(p, number, values[a:b].tobytes(), least[a:b].tobytes(), (counts[a:b] > 1).tobytes())
+        return _rows(WINDOWS, [(p, number, *(v[a:b].tobytes() for v in (values, checks, least, counts > 1)))
                                for p, a, b in zip(filled.tolist(), first[filled], last[filled])])
     return run
 
@@ -199,16 +213,22 @@ def _repeats(table: pa.Table) -> pa.Table:
     """Tell each bin which of its windows stand in more than one place, and the smallest id that holds each."""
     read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
     sent, least, again = read("hashes", np.uint64), np.concatenate(read("least", np.int64)), read("again", bool)
-    values, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
-    smallest = np.full(len(values), np.iinfo(np.int64).max)
+    hashes, checks = np.concatenate(sent), np.concatenate(read("checks", np.uint32))
+    order = np.lexsort((checks, hashes))
+    differs = np.ones(len(order), bool)
+    differs[1:] = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(differs) - 1
+    counts = np.bincount(which)
+    smallest = np.full(len(counts), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, least)
     repeated = (counts > 1)[which] | np.concatenate(again)
     out, at = [], 0
-    for number, hashes in zip(table.column("bin").to_pylist(), sent):
-        chosen = repeated[at:at + len(hashes)]
+    for number, own in zip(table.column("bin").to_pylist(), sent):
+        chosen = repeated[at:at + len(own)]
         if chosen.any():
-            out.append((number, hashes[chosen].tobytes(), smallest[which[at:at + len(hashes)][chosen]].tobytes()))
-        at += len(hashes)
+            out.append((number, own[chosen].tobytes(), smallest[which[at:at + len(own)][chosen]].tobytes()))
+        at += len(own)
     return _rows(REPEATS, out)
 
 

@@ -8,12 +8,13 @@ from fractions import Fraction
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from payrisk.llm.exact_dedup import exact_duplicates
 from payrisk.llm.mixing import block_slots, mix_sources
-from payrisk.llm.passages import in_bins, remove_repeated_passages
+from payrisk.llm.passages import REPEATS, _repeats, in_bins, remove_repeated_passages
 from payrisk.llm.sharding import assign_shards
 from payrisk.llm.simhash import near_duplicates
 from payrisk.llm.vector_search import nearest_neighbours
@@ -114,6 +115,29 @@ def test_repeated_passages(docs, rows):
         assert got[i].kept_text == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_windows_that_agree_in_one_hash_alone_are_no_repeat():
+    """Three bins send the same hash; only the second and third also agree in the check."""
+    pack = lambda kind, *values: np.array(values, kind).tobytes()
+    sent = pa.Table.from_pylist([
+        dict(part=0, bin=b, hashes=pack(np.uint64, 5, 9 + b), checks=pack(np.uint32, check, 0), least=pack(np.int64, least, 1),
+             again=pack(bool, False, False)) for b, check, least in ((0, 1, 3), (1, 2, 8), (2, 2, 6))])
+    got = _repeats(sent)
+    assert got.column_names == [c.split()[0] for c in REPEATS.split(", ")]
+    assert [(r["bin"], np.frombuffer(r["hashes"], np.uint64).tolist(), np.frombuffer(r["least"], np.int64).tolist())
+            for r in got.to_pylist()] == [(1, [5], [6]), (2, [5], [6])]
+
+
+def test_repeated_passages_without_rows_and_with_null_or_repeated_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, passage), (None, f"more {passage}"), (4, passage), (4, f"{passage} end"), (5, None), (6, ""), (7, passage[:100])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs).collect()), key=str)
+    short = passage[:100].split()
+    assert got == sorted([(None, 60, 60, ""), (None, 61, 60, "more"), (4, 60, 0, passage), (4, 61, 0, f"{passage} end"), (5, 0, 0, ""),
+                          (6, 0, 0, ""), (7, len(short), 0, " ".join(short))], key=str)
+    assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_rows_without_an_id_share_no_single_bin(spark):
     rows = spark.range(1000).selectExpr("CAST(null AS long) AS id", "concat('text ', id) AS text")
     assert max(r["count"] for r in in_bins(rows, 10).groupBy("bin").count().collect()) < 200
