@@ -11,6 +11,7 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from payrisk.plans import batch, events, gold, incremental, investigation, monitoring, platform, privacy, star
@@ -24,10 +25,9 @@ def jobs() -> dict:
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                code = getattr(fn, "__code__", None)
-                required = code.co_argcount - len(fn.__defaults__ or ()) if code is not None else -1
-                if required == 2 and code.co_varnames[:2] == ("spark", "base_dir"):
+            if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
+                required = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+                if required == ["spark", "base_dir"]:
                     out[name] = fn
     return out
 
