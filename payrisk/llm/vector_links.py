@@ -29,6 +29,8 @@ from payrisk.operators.graph import connected_groups, join_counted
 STRONGEST = (8, 12, 16, 24, 32)
 #: Half a window, in standard deviations of the distance between just similar vectors on a direction.
 WINDOW = 2.5
+#: Places (vectors times directions) held at once; more vectors mean more directions, and a batch of all would outgrow memory.
+PLACES = 1 << 20
 
 
 @lru_cache(maxsize=8)
@@ -53,12 +55,13 @@ def calibrate(number: int, cosine: float, recall: float, pairs: int = 4000) -> t
     On a random direction such a pair's places are normal and correlate by ``cosine``, whatever the vectors' length.
     """
     random, counts = np.random.default_rng(1), {k: [] for k in STRONGEST if k <= number}
-    for _ in range(0, pairs, 100):
-        a = random.standard_normal((100, number))
-        b = cosine * a + np.sqrt(1 - cosine ** 2) * random.standard_normal((100, number))
+    step = min(100, max(1, 2 * PLACES // number))
+    for _ in range(0, pairs, step):
+        a = random.standard_normal((step, number))
+        b = cosine * a + np.sqrt(1 - cosine ** 2) * random.standard_normal((step, number))
         close = np.abs(a - b) <= window(cosine)
         for k in counts:
-            both = np.zeros((2, 100, number), bool)
+            both = np.zeros((2, step, number), bool)
             for side, places in zip(both, (a, b)):
                 np.put_along_axis(side, strongest(places, k), True, axis=1)
             counts[k].append((both.all(axis=0) & close).sum(axis=1))
@@ -77,11 +80,13 @@ def _project(number: int, k: int):
             sizes = np.diff(vectors.offsets.to_numpy())
             lists, places = np.zeros((len(batch), k), np.int32), np.zeros((len(batch), k))
             for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                unit = _unit(vectors.take(pa.array(rows)), int(size))
-                projected = unit @ directions(int(size), number)
-                lists[rows] = strongest(projected, k)
-                places[rows] = np.take_along_axis(projected, lists[rows].astype(np.int64), 1)
+                same_size = np.flatnonzero(sizes == size)
+                step = max(1, PLACES // number)
+                for start in range(0, len(same_size), step):
+                    rows = same_size[start:start + step]
+                    projected = _unit(vectors.take(pa.array(rows)), int(size)) @ directions(int(size), number)
+                    lists[rows] = strongest(projected, k)
+                    places[rows] = np.take_along_axis(projected, lists[rows].astype(np.int64), 1)
             of = lambda values, kind: pa.FixedSizeListArray.from_arrays(pa.array(values.ravel(), kind), k).cast(pa.list_(kind))
             yield pa.RecordBatch.from_arrays([*batch.columns, of(lists, pa.int32()), of(places, pa.float32())],
                                              names=[*batch.schema.names, "lists", "places"])

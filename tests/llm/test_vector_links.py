@@ -1,6 +1,9 @@
 """Linked vectors, against comparing all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payrisk.llm import vector_links
@@ -39,6 +42,19 @@ def test_calibration_reaches_its_recall():
         assert np.mean(np.array(hits) >= enough) > 0.97
 
 
+def test_projecting_a_batch_holds_few_places_at_once():
+    vectors, number = np.random.default_rng(4).standard_normal((2000, 16)), 8192
+    batch = pa.RecordBatch.from_arrays([pa.array(list(vectors), pa.list_(pa.float64()))], names=["vector"])
+    vector_links.directions(16, number)
+    tracemalloc.start()
+    projected, = vector_links._project(number, 8)([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2000 * number * 8 / 2  # half of one table of all places
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert projected.column("lists").to_pylist() == vector_links.strongest(unit @ vector_links.directions(16, number), 8).tolist()
+
+
 @pytest.mark.parametrize("block", [2048, 40], ids=["whole lists", "lists in blocks"])
 def test_links_match_all_pairs(spark, block):
     random = np.random.default_rng(2)
