@@ -49,7 +49,7 @@ def _bronze(feed: DataFrame, source: str) -> DataFrame:
 def platform_flows(feeds: dict[str, DataFrame]) -> list[list[Flow]]:
     """All flows in stages; those of one stage need only tables of earlier ones."""
     txn, mer, usr = (SILVER_DATASETS[s] for s in (TRANSACTIONS, MERCHANTS, USERS))
-    landed = lambda tables, source: tables(f"bronze.{source}").select(*FIELDS[source], *LANDING_COLUMNS)
+    landed = lambda tables, source: tables(f"bronze.{source}").select(*FIELDS[source], *LANDING_COLUMNS, "_record_hash")
     return [
         [Flow(f"bronze.{s}", lambda tables, s=s: _bronze(feeds[s], s)) for s in SOURCE_NAMES],
         [*[Flow(SILVER_DATASETS[s], lambda tables, s=s: deduplicated(landed(tables, s), s), s) for s in SOURCE_NAMES],

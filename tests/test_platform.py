@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk.config import SOURCE_NAMES
+from payrisk.config import SOURCE_NAMES, TRANSACTIONS
 from payrisk.operators.monitoring import flow_outcomes, rule_trend
 from payrisk.plans.events import log_daily_rule_counts
+from payrisk.operators.silver import deduplicated
 from payrisk.plans.platform import Flow, platform_flows, run_platform
 from payrisk.sources.feeds import read_feed
 from payrisk.storage import read_current, replace_table
+from tests.conftest import feed
+from tests.test_rules import TXN_OK
 
 
 def outcomes(events):
@@ -59,3 +62,8 @@ def test_dates_that_are_logged_again_count_once(spark, data_dir, scratch):
     assert again.exceptAll(once).count() == once.exceptAll(again).count() == 0 < once.count()
     per_rule = once.groupBy("run_date", "dataset").agg(F.count_distinct(F.expr("passed_records + failed_records")).alias("n"))
     assert per_rule.where("n <> 1").count() == 0
+
+
+def test_rows_stored_with_their_fingerprint_keep_it(spark):
+    stored = feed(spark, TRANSACTIONS, [TXN_OK]).withColumn("_record_hash", F.lit("ab" * 32))
+    assert deduplicated(stored, TRANSACTIONS).first()["_record_hash"] == "ab" * 32
