@@ -114,3 +114,9 @@ def test_ingest_may_begin_with_a_file_without_data_rows(spark, scratch):
         start_file_ingest(spark, f"{scratch}/files", sink, f"{scratch}/checkpoint").awaitTermination()
         assert read_bronze(spark, f"{scratch}/bronze", TRANSACTIONS).count() == len(lines)
     assert tuple(ledger_totals(spark, f"{scratch}/ledger").first()) == (2, 1)
+
+
+def test_the_state_of_a_stream_does_not_count_its_keys(spark, scratch):
+    run_stream(spark, scratch, feed(spark, TRANSACTIONS, _rows()))
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+    assert read_first_arrivals(spark, f"{scratch}/out", TRANSACTIONS).count() == 13
