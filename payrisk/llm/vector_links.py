@@ -31,6 +31,8 @@ STRONGEST = (8, 12, 16, 24, 32)
 WINDOW = 2.5
 #: Places (vectors times directions) held at once; more vectors mean more directions, and a batch of all would outgrow memory.
 PLACES = 1 << 20
+#: Steps per standard deviation in which places are compared.
+STEPS = 1 << 22
 
 
 @lru_cache(maxsize=8)
@@ -111,25 +113,36 @@ def collisions(here: int, lists: np.ndarray, places: np.ndarray, near: float, le
 
     Zero for pairs that do not collide on direction ``here``, or do so on an earlier one, where they are counted.
     """
-    counts = np.zeros((len(left), len(right)), np.uint8)
-    flat = lambda rows: (lists[rows].ravel(), np.repeat(np.arange(len(rows)), lists.shape[1]), places[rows].ravel())
-    sides = []
-    for direction, row, place in (flat(left), flat(right)):
-        order = np.argsort(direction, kind="stable")
-        sides.append((direction[order], row[order], place[order]))
-    (a_lists, a_rows, a_places), (b_lists, b_rows, b_places) = sides
-    shared = np.intersect1d(a_lists, b_lists)
-    for direction in np.concatenate([[here], shared[shared != here]]):
-        a = slice(*np.searchsorted(a_lists, [direction, direction + 1]))
-        b = slice(*np.searchsorted(b_lists, [direction, direction + 1]))
-        close = np.abs(a_places[a][:, None] - b_places[b][None, :]) <= near
-        cells = np.ix_(a_rows[a], b_rows[b])
-        if direction == here:
-            counts[cells] = close
-        elif direction < here:
-            counts[cells] *= ~close
-        else:
-            counts[cells] += close & (counts[cells] > 0)
+    # Whole numbers, so that a pair is judged alike whichever side its vectors are on.
+    steps, reach = np.rint(places.astype(np.float64) * STEPS).astype(np.int64), int(near * STEPS)
+    here_of = lambda rows: steps[rows][lists[rows] == here]
+    counts = (np.abs(here_of(left)[:, None] - here_of(right)[None, :]) <= reach).astype(np.uint8)
+    # The right side's places in one line, direction after direction: a search finds each window, at any number of directions.
+    width = 2 * int(np.abs(steps).max(initial=0)) + reach + 1
+    steps += lists.astype(np.int64) * width
+    line = steps[right].ravel()
+    order = np.argsort(line)
+    line, row_of = line[order], order // lists.shape[1]
+    low, high = np.searchsorted(line, steps[left] - reach), np.searchsorted(line, steps[left] + reach, side="right")
+    found = np.where(lists[left] == here, 0, high - low)
+    ends = np.cumsum(found.sum(axis=1))
+
+    def cells(rows: slice, wanted: np.ndarray) -> np.ndarray:
+        """Places in ``counts[rows]`` of the pairs that collide on the ``wanted`` directions, once for each."""
+        many = np.where(wanted, found[rows], 0)
+        row = np.arange(len(many)) * len(right)
+        many, first = many.ravel(), low[rows].ravel()
+        other = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        return np.repeat(np.repeat(row, lists.shape[1]), many) + row_of[other]
+
+    start = 0
+    while start < len(left):  # as many rows at once as have a bounded number of collisions
+        before = ends[start - 1] if start else 0
+        rows = slice(start, max(start + 1, int(np.searchsorted(ends, before + PLACES, side="right"))))
+        part, earlier = counts[rows].reshape(-1), lists[left[rows]] < here
+        part += part * np.bincount(cells(rows, ~earlier), minlength=len(part)).astype(np.uint8)
+        part[cells(rows, earlier)] = 0
+        start = rows.stop
     return counts
 
 

@@ -1,5 +1,6 @@
 """Linked vectors, against comparing all pairs."""
 
+import sys
 import tracemalloc
 
 import numpy as np
@@ -55,6 +56,23 @@ def test_projecting_a_batch_holds_few_places_at_once():
     assert projected.column("lists").to_pylist() == vector_links.strongest(unit @ vector_links.directions(16, number), 8).tolist()
 
 
+def test_counting_collisions_takes_no_more_steps_with_more_directions():
+    random, near, steps = np.random.default_rng(5), vector_links.window(0.9), []
+    for number in (64, 4096):
+        lists = np.stack([np.sort(np.append(random.permutation(np.delete(np.arange(number), 20))[:11], 20)) for _ in range(300)])
+        lists[:40], places = lists[0], random.normal(3, 0.5, lists.shape).astype(np.float32)
+        calls = []
+        sys.setprofile(lambda frame, event, function: calls.append(event))
+        counts = vector_links.collisions(20, lists, places, near, np.arange(100), np.arange(300))
+        sys.setprofile(None)
+        steps.append(len(calls))
+        for a in range(0, 100, 7):
+            for b in range(300):
+                met = [d for d, x in zip(lists[a], places[a]) for e, y in zip(lists[b], places[b]) if d == e and abs(x - y) <= near]
+                assert counts[a, b] == (len(met) if met and met[0] == 20 else 0)
+    assert steps[1] <= 2 * steps[0]
+
+
 @pytest.mark.parametrize("block", [2048, 40], ids=["whole lists", "lists in blocks"])
 def test_links_match_all_pairs(spark, block):
     random = np.random.default_rng(2)
