@@ -13,6 +13,7 @@ from payrisk.operators.monitoring import rule_trend
 from payrisk.plans.events import log_batch_rule_counts, log_daily_rule_counts
 from payrisk.plans.incremental import refresh_daily_reversal_rate
 from payrisk.sources.feeds import feed_schema
+from payrisk.streaming import silver as silver_stream
 from payrisk.streaming.silver import read_first_arrivals, read_silver, start_silver_stream
 from tests.conftest import feed
 from tests.test_rules import MER_OK, TXN_OK
@@ -120,3 +121,17 @@ def test_the_state_of_a_stream_does_not_count_its_keys(spark, scratch):
     run_stream(spark, scratch, feed(spark, TRANSACTIONS, _rows()))
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
     assert read_first_arrivals(spark, f"{scratch}/out", TRANSACTIONS).count() == 13
+
+
+def test_a_large_batch_is_spread_over_more_of_the_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silver_stream, "ROWS_PER_PARTITION", 5)
+    usual, df = spark.conf.get("spark.sql.shuffle.partitions"), feed(spark, TRANSACTIONS, _rows())
+    parts = []
+    for name in ("first", "second"):  # the second run goes on with the state of the first
+        df.where((F.hour("landed_at") < 5) == (name == "first")).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(feed_schema(TRANSACTIONS)).parquet(f"{scratch}/landing")
+        start_silver_stream(stream, TRANSACTIONS, f"{scratch}/out", f"{scratch}/checkpoint",
+                            largest_batch=31 if name == "first" else 500).awaitTermination()
+        parts.append(len([p for p in os.listdir(f"{scratch}/checkpoint/state/0") if p.isdigit()]))
+    assert parts == [7, 7] and spark.conf.get("spark.sql.shuffle.partitions") == usual == "4"
+    assert same(read_silver(spark, f"{scratch}/out", TRANSACTIONS), silver.silver_transactions(df))
